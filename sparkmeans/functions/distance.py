@@ -10,68 +10,128 @@ inside whole-stage code generation on every partition: no join, no shuffle
 and no Python. Small models are spelled out term by term; for large ``k * d``
 the same arithmetic is written with higher-order functions over one constant
 array, which keeps the generated code small.
+
+Expressions are written as SQL text and parsed once, so a model of any size
+costs one call into the JVM rather than one per term.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Up to this many k*d terms the distances are spelled out as plain expressions.
 SPELLED_OUT_TERMS = 96
 
-_INF = float("inf")
+_INF = "CAST('Infinity' AS DOUBLE)"
+
+
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def float_sql(v: float) -> str:
+    """SQL text of the float32 value nearest to ``v`` (exact, via a double literal)."""
+    x = float(np.float32(v))
+    return f"CAST(({x!r}D) AS FLOAT)"
+
+
+def vector_sql(values: Sequence[float]) -> str:
+    """SQL text of a constant array<float>."""
+    return "array(" + ", ".join(float_sql(v) for v in values) + ")"
+
+
+def matrix_sql(rows: Sequence[Sequence[float]]) -> str:
+    """SQL text of a constant array<array<float>>, one inner array per centroid."""
+    return "array(" + ", ".join(vector_sql(r) for r in rows) + ")"
 
 
 def float_literal(v: float) -> Column:
-    return F.lit(float(v)).cast("float")
+    return F.expr(float_sql(v))
 
 
 def vector_literal(values: Sequence[float]) -> Column:
     """A constant array<float> holding the given float32 values."""
-    return F.array(*[float_literal(v) for v in values]).cast("array<float>")
+    return F.expr(vector_sql(values))
 
 
 def matrix_literal(rows: Sequence[Sequence[float]]) -> Column:
     """A constant array<array<float>>, one inner array per centroid."""
-    return F.array(*[vector_literal(r) for r in rows])
+    return F.expr(matrix_sql(rows))
 
 
-def squared_distance_terms(features: Column, centroid: Sequence[float]) -> Column:
+def squared_distance_sql(features: str, centroid: Sequence[float]) -> str:
     """float64 sum of squared float32 differences, spelled out in position order."""
-    total = None
+    terms = []
     for i, c in enumerate(centroid):
-        diff = (float_literal(c) - features.getItem(i)).cast("double")
-        term = diff * diff
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)
+        diff = f"CAST({float_sql(c)} - {features}[{i}] AS DOUBLE)"
+        terms.append(f"({diff} * {diff})")
+    return "(" + " + ".join(terms) + ")" if terms else "0D"
 
 
-def squared_distance_hof(features: Column, centroid: Column) -> Column:
-    """Same sum as :func:`squared_distance_terms` for a centroid given as a column."""
-    diffs = F.zip_with(centroid, features, lambda a, b: (a - b).cast("double"))
-    return F.aggregate(diffs, F.lit(0.0), lambda s, e: s + e * e)
+def squared_distance_hof_sql(features: str, centroid: str) -> str:
+    """Same sum as :func:`squared_distance_sql` for a centroid given as array text."""
+    return (
+        f"aggregate(zip_with({centroid}, {features}, (a, b) -> CAST(a - b AS DOUBLE)), "
+        "0D, (s, e) -> s + e * e)"
+    )
 
 
-def euclidean(features: Column, centroid: Sequence[float] | Column) -> Column:
-    """sqrt of the float64 sum of squared float32 differences (centroid - point)."""
-    if isinstance(centroid, Column):
-        return F.sqrt(squared_distance_hof(features, centroid))
-    return F.sqrt(squared_distance_terms(features, centroid))
+def distances_sql(features: str, centroids: Sequence[Sequence[float]]) -> str:
+    """SQL text of array<double>: distance from the point to every centroid, in cluster order."""
+    k = len(centroids)
+    d = len(centroids[0]) if k else 0
+    if k * d <= SPELLED_OUT_TERMS:
+        return "array(" + ", ".join(f"sqrt({squared_distance_sql(features, c)})" for c in centroids) + ")"
+    return f"transform({matrix_sql(centroids)}, c -> sqrt({squared_distance_hof_sql(features, 'c')}))"
 
 
-def distances(features: Column, centroids: Sequence[Sequence[float]]) -> Column:
-    """array<double> of the distance from the point to every centroid, in cluster order."""
+def nearest_sql(features: str, centroids: Sequence[Sequence[float]]) -> str:
+    """SQL text of struct<distance double, cluster_id int> of the nearest centroid, or null."""
     k = len(centroids)
     d = len(centroids[0]) if k else 0
     if k * d <= SPELLED_OUT_TERMS:
-        return F.array(*[euclidean(features, c) for c in centroids])
-    return F.transform(matrix_literal(centroids), lambda c: F.sqrt(squared_distance_hof(features, c)))
+        cands = []
+        for j, c in enumerate(centroids):
+            dist = f"sqrt({squared_distance_sql(features, c)})"
+            cands.append(
+                f"CASE WHEN {dist} < {_INF} THEN named_struct('distance', {dist}, 'cluster_id', {j}) END"
+            )
+        return "array_min(array(" + ", ".join(cands) + "))"
+    dists = distances_sql(features, centroids)
+    return (
+        f"array_min(transform({dists}, (x, j) -> "
+        f"CASE WHEN x < {_INF} THEN named_struct('distance', x, 'cluster_id', j) END))"
+    )
+
+
+def _name(features: str | Column) -> str:
+    if not isinstance(features, str):
+        raise TypeError("pass the features column by name")
+    return ident(features)
+
+
+def euclidean(features: str, centroid: Sequence[float] | str) -> Column:
+    """sqrt of the float64 sum of squared float32 differences (centroid - point).
+
+    ``centroid`` is either constant values or the name of an array column.
+    """
+    f = _name(features)
+    if isinstance(centroid, str):
+        return F.expr(f"sqrt({squared_distance_hof_sql(f, ident(centroid))})")
+    return F.expr(f"sqrt({squared_distance_sql(f, centroid)})")
+
+
+def distances(features: str, centroids: Sequence[Sequence[float]]) -> Column:
+    """array<double> of the distance from the point to every centroid, in cluster order."""
+    return F.expr(distances_sql(_name(features), centroids))
 
 
-def nearest(features: Column, centroids: Sequence[Sequence[float]]) -> Column:
+def nearest(features: str, centroids: Sequence[Sequence[float]]) -> Column:
     """struct<distance double, cluster_id int> of the nearest centroid, or null.
 
     Non-finite distances (from NaN or infinite coordinates) are replaced by null
@@ -79,26 +139,12 @@ def nearest(features: Column, centroids: Sequence[Sequence[float]]) -> Column:
     null result. Struct order compares distance first and cluster id second,
     which sends ties to the lower id.
     """
-    k = len(centroids)
-    d = len(centroids[0]) if k else 0
-    if k * d <= SPELLED_OUT_TERMS:
-        cands = []
-        for j, c in enumerate(centroids):
-            dist = euclidean(features, c)
-            cands.append(F.when(dist < F.lit(_INF), F.struct(dist.alias("distance"), F.lit(j).alias("cluster_id"))))
-        return F.array_min(F.array(*cands))
-    dists = distances(features, centroids)
-    return F.array_min(
-        F.transform(
-            dists,
-            lambda x, j: F.when(x < F.lit(_INF), F.struct(x.alias("distance"), j.alias("cluster_id"))),
-        )
-    )
+    return F.expr(nearest_sql(_name(features), centroids))
 
 
-def second_nearest_distance(features: Column, centroids: Sequence[Sequence[float]], own: Column) -> Column:
+def second_nearest_distance(features: str, centroids: Sequence[Sequence[float]], own: str) -> Column:
     """Least finite distance to any centroid other than cluster ``own``, or null."""
-    dists = distances(features, centroids)
-    return F.array_min(
-        F.transform(dists, lambda x, j: F.when((j != own) & (x < F.lit(_INF)), x))
+    dists = distances_sql(_name(features), centroids)
+    return F.expr(
+        f"array_min(transform({dists}, (x, j) -> CASE WHEN j != {ident(own)} AND x < {_INF} THEN x END))"
     )

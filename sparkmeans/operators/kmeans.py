@@ -152,9 +152,9 @@ def coordinates(model: KMeansModel, spark: SparkSession) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def nearest_struct(model: KMeansModel, features_col: str | Column = FEATURES) -> Column:
-    f = F.col(features_col) if isinstance(features_col, str) else features_col
-    return nearest(f, model.centroids)
+def nearest_struct(model: KMeansModel, features_col: str = FEATURES) -> Column:
+    """struct<distance, cluster_id> of the nearest centroid of the model, or null."""
+    return nearest(features_col, model.centroids)
 
 
 def assign_points(df: DataFrame, model: KMeansModel, features_col: str = FEATURES) -> DataFrame:
@@ -200,9 +200,11 @@ def _stats_many(points: DataFrame, models: Sequence[KMeansModel], features_col:
     d = models[0].dims
     f = F.col(features_col)
     if len(models) == 1:
-        keyed = points.select(F.lit(0).alias("m"), nearest_struct(models[0], f).alias("nb"), f.alias("f"))
+        keyed = points.select(F.lit(0).alias("m"), nearest_struct(models[0], features_col).alias("nb"), f.alias("f"))
     else:
-        per_model = F.array(*[F.struct(F.lit(i).alias("m"), nearest_struct(m, f).alias("nb")) for i, m in enumerate(models)])
+        per_model = F.array(
+            *[F.struct(F.lit(i).alias("m"), nearest_struct(m, features_col).alias("nb")) for i, m in enumerate(models)]
+        )
         keyed = points.select(F.inline(per_model), f.alias("f"))
     dist = F.col("nb.distance")
     grouped = keyed.groupBy("m", F.col("nb.cluster_id").alias("cid")).agg(
@@ -261,7 +263,6 @@ def lloyd_many(
     models: Sequence[KMeansModel],
     iterations: int,
     features_col: str = FEATURES,
-    stop_when_unchanged: bool = False,
     trace: bool = False,
     num_partitions: int | None = None,
     on_update: Callable[[int, list[KMeansModel]], None] | None = None,
@@ -269,12 +270,12 @@ def lloyd_many(
 ) -> list[KMeansModel]:
     """Run ``iterations`` Lloyd updates of every model over the same points.
 
-    Returns the models C_N. With ``trace`` each model also carries the
-    statistics of C_0..C_N (the last from one extra pass). With
-    ``stop_when_unchanged`` a model stops as soon as an update leaves it equal
-    bit for bit, which cannot change the result since every later update
-    would repeat it. ``on_update(t, models)`` runs after update t, for saving
-    progress; ``start_update`` numbers a resumed run.
+    Returns the models C_N. A model whose update leaves its centroids equal
+    bit for bit has converged: every later update would repeat it, so it
+    takes no more passes and ``converged_at`` records that update. With
+    ``trace`` each model also carries the statistics of C_0..C_N and
+    ``final_stats`` those of C_N. ``on_update(t, models)`` runs after update
+    t, for saving progress; ``start_update`` numbers a resumed run.
     """
     check_parameters(iterations=iterations)
     if not models:
@@ -282,15 +283,17 @@ def lloyd_many(
     dims = {m.dims for m in models}
     if len(dims) != 1:
         raise ValueError(f"models of different dimension {sorted(dims)} cannot share points")
+    n = len(models)
+    total = start_update + iterations
     feats = persist_features(points, features_col, num_partitions)
     try:
         current = list(models)
         traces: list[list[IterationStats]] = [[] for _ in models]
-        done = [False] * len(models)
-        converged: list[int | None] = [None] * len(models)
+        last: list[dict | None] = [None] * n
+        converged: list[int | None] = [None] * n
         t = start_update
         for _ in range(iterations):
-            active = [i for i in range(len(current)) if not done[i]]
+            active = [i for i in range(n) if converged[i] is None]
             if not active:
                 break
             stats = _stats_many(feats, [current[i] for i in active], FEATURES)
@@ -299,22 +302,26 @@ def lloyd_many(
                 if trace:
                     traces[i].append(_iteration_stats(t - 1, current[i], stats[slot]))
                 new = _update(current[i], stats[slot])
-                if stop_when_unchanged and same_bits(new.centroids, current[i].centroids):
-                    done[i] = True
+                if same_bits(new.centroids, current[i].centroids):
                     converged[i] = t
-                current[i] = new.with_stats(updates_run=t, converged_at=converged[i])
+                    last[i] = stats[slot]
+                else:
+                    current[i] = new
             if on_update is not None:
                 on_update(t, current)
-        finals = None
-        if trace:
-            finals = _stats_many(feats, current, FEATURES)
+        pending = [i for i in range(n) if last[i] is None]
+        if trace and pending:
+            extra = _stats_many(feats, [current[i] for i in pending], FEATURES)
+            for slot, i in enumerate(pending):
+                last[i] = extra[slot]
         out = []
         for i, m in enumerate(current):
-            kw = {"updates_run": m.updates_run if m.updates_run else t}
+            kw = {"updates_run": total, "converged_at": converged[i]}
             if trace:
-                last = _iteration_stats(t if converged[i] is None else converged[i], m, finals[i])
-                kw["trace"] = tuple(traces[i]) + (last,)
-                kw["final_stats"] = last
+                done = len(traces[i]) + start_update
+                rest = [_iteration_stats(it, m, last[i]) for it in range(done, total + 1)]
+                kw["trace"] = tuple(traces[i]) + tuple(rest)
+                kw["final_stats"] = rest[-1]
             out.append(m.with_stats(**kw))
         return out
     finally:

@@ -117,7 +117,7 @@ def simplified_silhouette(result: DataFrame, model: KMeansModel) -> DataFrame:
     """
     assigned = result.where(F.col("cluster") != "")
     a = F.col("distance")
-    b = second_nearest_distance(F.col(FEATURES), model.centroids, F.col("cluster_id"))
+    b = second_nearest_distance(FEATURES, model.centroids, "cluster_id")
     scored = assigned.select("cluster", a.alias("a"), b.alias("b"))
     s = F.when((F.col("a") == 0) & (F.col("b") == 0), F.lit(0.0)).otherwise(
         (F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b"))
@@ -143,8 +143,9 @@ def centroid_pairs(spark: SparkSession, model: KMeansModel) -> DataFrame:
         "cluster_id", "centroid", F.explode(F.sequence(F.col("cluster_id") + 1, F.lit(model.k - 1))).alias("b")
     ).where(F.col("b") > F.col("cluster_id"))
     other = F.element_at(matrix_literal(model.centroids), F.col("b") + 1)
+    pairs = pairs.withColumn("other", other)
     return pairs.select(
         F.concat(F.lit("k"), F.col("cluster_id").cast("string")).alias("cluster_a"),
         F.concat(F.lit("k"), F.col("b").cast("string")).alias("cluster_b"),
-        euclidean(other, F.col("centroid")).alias("distance"),
+        euclidean("other", "centroid").alias("distance"),
     )

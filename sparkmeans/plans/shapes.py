@@ -168,9 +168,10 @@ def kmeans_stop_when_unchanged(spark: SparkSession, root: str, max_iterations: i
     """Final centroids of a run that stops once an update changes nothing, with the updates run."""
     pts = shape_points(shape_rows(spark, root))
     start = km.start_model(pts, K, 2, SEED, COORDS)
-    model = km.fit(pts, start, max_iterations, stop_when_unchanged=True)
+    model = km.fit(pts, start, max_iterations)
+    updates_run = model.converged_at if model.converged_at is not None else max_iterations
     coords = model.coordinates_df(spark)
-    return coords.select("cluster_id", "pos", "value", F.lit(model.updates_run).cast("int").alias("updates_run"))
+    return coords.select("cluster_id", "pos", "value", F.lit(updates_run).cast("int").alias("updates_run"))
 
 
 def choose_k_cost_curve(spark: SparkSession, root: str, ks: range = range(1, 11), iterations: int = 20) -> DataFrame:

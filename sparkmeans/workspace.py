@@ -14,15 +14,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job output."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster-wide folder for checkpoints and job output.
+
+    ``spark.checkpoint.dir`` when set, else the SparkContext's checkpoint
+    directory, else a folder inside the session's warehouse directory, which
+    a cluster keeps on shared storage. The SparkContext is pointed at the same
+    folder so that ``DataFrame.checkpoint`` writes there too.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_sparkmeans_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
