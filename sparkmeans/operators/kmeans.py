@@ -54,22 +54,23 @@ def check_parameters(k: int | None = None, iterations: int | None = None, num_pa
 # ---------------------------------------------------------------------------
 
 
-def feature_bounds(points: DataFrame, dims: int, features_col: str = FEATURES) -> DataFrame:
-    """(pos, lo, hi, n_rows): finite min and max of every position, in one aggregate.
-
-    Null, NaN and infinite values are ignored; n_rows counts every input row.
+def feature_bounds(
+    points: DataFrame, dims: int, features_col: str = FEATURES, counted: Column | None = None
+) -> DataFrame:
+    """(pos, lo, hi, n_rows): finite min and max of every position.
+
+    Null, NaN and infinite values are ignored. n_rows counts the input rows,
+    or only those where ``counted`` is true. Positions are exploded and
+    grouped, so the partial aggregate leaves at most ``dims`` rows per task
+    before the shuffle, whatever the dimension.
     """
-    f = F.col(features_col)
-    aggs = []
-    for i in range(dims):
-        v = f.getItem(i)
-        fin = F.when(is_finite(v), v)
-        aggs += [F.min(fin).alias(f"lo{i}"), F.max(fin).alias(f"hi{i}")]
-    one = points.agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
-    rows = F.array(
-        *[F.struct(F.lit(i).alias("pos"), F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi")) for i in range(dims)]
+    cond = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
+    exploded = points.select(cond.alias("__counted"), F.posexplode(F.col(features_col)).alias("pos", "v"))
+    fin = F.expr("CASE WHEN v < CAST('Infinity' AS DOUBLE) AND v > CAST('-Infinity' AS DOUBLE) THEN v END")
+    out = exploded.groupBy("pos").agg(
+        F.min(fin).alias("lo"), F.max(fin).alias("hi"), F.count_if(F.col("__counted")).alias("n_rows")
     )
-    return one.select(F.inline(rows), "n_rows")
+    return out.where(F.col("pos") < dims).select(F.col("pos").cast("int").alias("pos"), "lo", "hi", "n_rows")
 
 
 def text_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -202,10 +203,11 @@ def _stats_many(points: DataFrame, models: Sequence[KMeansModel], features_col:
     if len(models) == 1:
         keyed = points.select(F.lit(0).alias("m"), nearest_struct(models[0], features_col).alias("nb"), f.alias("f"))
     else:
-        per_model = F.array(
-            *[F.struct(F.lit(i).alias("m"), nearest_struct(m, features_col).alias("nb")) for i, m in enumerate(models)]
-        )
-        keyed = points.select(F.inline(per_model), f.alias("f"))
+        # One column per model first, so each nearest-centroid expression is
+        # generated as its own method, then one row per (point, model).
+        per_model = points.select(f.alias("f"), *[nearest_struct(m, features_col).alias(f"nb{i}") for i, m in enumerate(models)])
+        pairs = F.array(*[F.struct(F.lit(i).alias("m"), F.col(f"nb{i}").alias("nb")) for i in range(len(models))])
+        keyed = per_model.select(F.inline(pairs), "f")
     dist = F.col("nb.distance")
     grouped = keyed.groupBy("m", F.col("nb.cluster_id").alias("cid")).agg(
         F.count(F.lit(1)).alias("n"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmeans.functions.distance import second_nearest_distance
+from sparkmeans.functions.distance import distances_sql, ident, second_nearest_distance
 from sparkmeans.functions.labels import normalized_label
 from sparkmeans.operators.kmeans import FEATURES, _stats_many
 from sparkmeans.operators.model import KMeansModel
@@ -140,7 +140,7 @@ def centroid_pairs(spark: SparkSession, model: KMeansModel) -> DataFrame:
 
     base = model.centroids_df(spark).select("cluster_id", "centroid")
     pairs = base.select(
-        "cluster_id", "centroid", F.explode(F.sequence(F.col("cluster_id") + 1, F.lit(model.k - 1))).alias("b")
+        "cluster_id", "centroid", F.explode(F.when(F.col("cluster_id") < model.k - 1, F.sequence(F.col("cluster_id") + 1, F.lit(model.k - 1)))).alias("b")
     ).where(F.col("b") > F.col("cluster_id"))
     other = F.element_at(matrix_literal(model.centroids), F.col("b") + 1)
     pairs = pairs.withColumn("other", other)
@@ -149,3 +149,29 @@ def centroid_pairs(spark: SparkSession, model: KMeansModel) -> DataFrame:
         F.concat(F.lit("k"), F.col("b").cast("string")).alias("cluster_b"),
         euclidean("other", "centroid").alias("distance"),
     )
+
+
+def silhouette_scores(points: DataFrame, models: Sequence[KMeansModel]) -> list[float | None]:
+    """Mean simplified silhouette of each model over the points, in one aggregate.
+
+    For every point with a finite distance, a is the distance to its nearest
+    centroid and b the least distance to any other centroid (b is null when
+    k = 1, and such points score 0); s = (b - a) / max(a, b), 0 when both are 0.
+    """
+    f = ident(FEATURES)
+    aggs = []
+    for i, m in enumerate(models):
+        dists = distances_sql(f, m.centroids)
+        fin = f"filter({dists}, x -> x < CAST('Infinity' AS DOUBLE))"
+        srt = f"array_sort({fin})"
+        a = f"element_at({srt}, 1)"
+        b = f"try_element_at({srt}, 2)"
+        s = (
+            f"CASE WHEN size({fin}) = 0 THEN NULL "
+            f"WHEN {b} IS NULL THEN 0D "
+            f"WHEN {a} = 0 AND {b} = 0 THEN 0D "
+            f"ELSE ({b} - {a}) / greatest({a}, {b}) END"
+        )
+        aggs.append(F.expr(f"avg({s})").alias(f"s{i}"))
+    row = points.agg(*aggs).first()
+    return [row[f"s{i}"] for i in range(len(models))]

@@ -230,6 +230,11 @@ def centroid_update(spark: SparkSession, root: str, set_id: int = 101) -> DataFr
     return spark.createDataFrame(data, "cluster_id int, cluster string, pos int, value float, n_points long")
 
 
+def centroid_update_empty(spark: SparkSession, root: str, set_id: int = 401) -> DataFrame:
+    """One update from a set where a centroid equals an earlier one, loses every tie and moves to the origin."""
+    return centroid_update(spark, root, set_id)
+
+
 def label_join(spark: SparkSession, root: str, set_id: int = 101) -> DataFrame:
     """Assignments by a stored set joined to the set-aside labels on point_id."""
     rows = shape_rows(spark, root)
