@@ -78,15 +78,24 @@ def cell_quarantine(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataF
     )
 
 
-def latest_versions(df: DataFrame, key: str, order_col: str) -> DataFrame:
+def latest_versions(df: DataFrame, key: str | Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``, every column unchanged.
 
     A hash aggregate with a map-side partial step, so repeated keys are
     reduced before the shuffle. Ties in ``order_col`` must be identical rows;
     among them the struct order picks one deterministically.
     """
-    rest = [c for c in df.columns if c not in (key, order_col)]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in (*keys, order_col)]
     best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("__best")
+    out = df.groupBy(*keys).agg(best)
+    return out.select(*[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns])
+
+
+def earliest_versions(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """One row per key: the row with the least ``order_col``, every column unchanged."""
+    rest = [c for c in df.columns if c not in (key, order_col)]
+    best = F.min(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("__best")
     out = df.groupBy(key).agg(best)
     return out.select(*[F.col(key) if c == key else F.col(f"__best.{c}").alias(c) for c in df.columns])
 

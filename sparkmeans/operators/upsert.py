@@ -23,7 +23,7 @@ from sparkmeans.operators.prepare import latest_versions
 class CurrentTable:
     """One row per ``key``: the row with the greatest ``order_col`` seen so far."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, order_col: str):
+    def __init__(self, spark: SparkSession, folder: str, key: str | list[str], order_col: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = key
