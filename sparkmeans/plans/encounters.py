@@ -397,3 +397,45 @@ def distance_outliers(spark: SparkSession, root: str, sigmas: float = 3.0) -> Da
     return joined.where(F.col("cluster_sd").isNotNull() & far).select(
         "encounter_id", "cluster", "distance", "cluster_mean", "cluster_sd"
     )
+
+
+# --- seeding at scale ----------------------------------------------------------
+
+
+def scalable_kmeans_seeding(spark: SparkSession, root: str, k: int = K, seed: int = SEED, rounds: int = 5) -> DataFrame:
+    """k-means|| centres for current finite encounters, with candidates drawn and seeding cost."""
+    from sparkmeans.operators.seeding import scalable_kmeans
+
+    pts = finite_encounter_points(current_versions(encounter_rows(spark, root)))
+    model, n_cands, cost = scalable_kmeans(pts, k, seed, rounds, id_col="encounter_id")
+    data = [(j, f"k{j}", list(c), n_cands, cost) for j, c in enumerate(model.centroids)]
+    return spark.createDataFrame(
+        data, "cluster_id int, cluster string, centroid array<float>, n_candidates int, seed_cost double"
+    )
+
+
+def mini_batch_kmeans(spark: SparkSession, root: str, k: int = K, steps: int = 50, batches: int = 20) -> DataFrame:
+    """Centroids fitted from 50 mini-batch steps over 20 stored batches, with the full cost of each fit.
+
+    The same start (the seeded draw within the bounds) is also fitted with
+    five full Lloyd updates, so the cost of the shortcut can be read off.
+    """
+    from sparkmeans.operators.seeding import mini_batch_kmeans as fit_mini
+
+    pts = finite_encounter_points(current_versions(encounter_rows(spark, root))).persist()
+    try:
+        start = km.start_model(pts, k, len(FEATURE_COLUMNS), SEED, FEATURE_COLUMNS)
+        mini = fit_mini(pts, start, steps, batches, id_col="encounter_id")
+        full = km.fit(pts, start, 5)
+        stats = km._stats_many(pts, [mini, full], FEATURES)
+    finally:
+        pts.unpersist()
+    rows = []
+    for method, m, st in (("mini_batch", mini, stats[0]), ("lloyd_5", full, stats[1])):
+        cost = float(sum(v.cost for key, v in st.items() if key is not None))
+        for j, c in enumerate(m.centroids):
+            n = st[j].n if j in st else 0
+            rows.append((method, j, f"k{j}", list(c), int(n), cost))
+    return spark.createDataFrame(
+        rows, "method string, cluster_id int, cluster string, centroid array<float>, n_points long, total_cost double"
+    )

@@ -257,15 +257,28 @@ def resume_after_stop(spark: SparkSession, root: str, set_id: int = 101, updates
 
 
 def kmeans_plus_plus(spark: SparkSession, root: str, k: int = K, seed: int = SEED) -> DataFrame:
-    """k-means++ starting centroids chosen among the points, with the seeding cost."""
+    """k-means++ centres chosen among the finite points, with the cost before and after fitting.
+
+    Beside each centre: the cost of the seeding, the cost after 50 Lloyd
+    updates from it, and the cost after 50 updates from the bound-box draw.
+    """
     from sparkmeans.operators.seeding import kmeans_plus_plus as seed_pp
 
-    pts = finite_shape_points(shape_rows(spark, root))
-    chosen = seed_pp(pts, k, seed, id_col="point_id")
-    model = KMeansModel(tuple(tuple(c) for _, c in chosen), COORDS)
-    cost = km.final_stats(pts, model).cost
-    data = [(j, f"k{j}", pid, list(c), float(cost)) for j, (pid, c) in enumerate(chosen)]
-    return spark.createDataFrame(data, "cluster_id int, cluster string, point_id long, centroid array<float>, seed_cost double")
+    pts = finite_shape_points(shape_rows(spark, root)).persist()
+    try:
+        chosen = seed_pp(pts, k, seed, id_col="point_id")
+        model = KMeansModel(tuple(tuple(c) for _, c in chosen), COORDS)
+        seed_cost = km.final_stats(pts, model).cost
+        fitted = km.fit(pts, model, ITERATIONS, trace=True).final_stats.cost
+        boxed = km.fit(pts, km.start_model(pts, K, 2, SEED, COORDS), ITERATIONS, trace=True).final_stats.cost
+    finally:
+        pts.unpersist()
+    data = [(j, f"k{j}", int(pid), list(c), float(seed_cost), float(fitted), float(boxed)) for j, (pid, c) in enumerate(chosen)]
+    return spark.createDataFrame(
+        data,
+        "cluster_id int, cluster string, point_id long, centroid array<float>, seed_cost double, "
+        "fitted_cost double, bounds_fitted_cost double",
+    )
 
 
 # --- projections and cell checks ------------------------------------------
