@@ -439,3 +439,60 @@ def mini_batch_kmeans(spark: SparkSession, root: str, k: int = K, steps: int = 5
     return spark.createDataFrame(
         rows, "method string, cluster_id int, cluster string, centroid array<float>, n_points long, total_cost double"
     )
+
+
+# --- reference SQL (DuckDB), the same results stated as plain queries -------
+
+_CURRENT_ENCOUNTERS = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY encounter_id ORDER BY recorded_at DESC) AS rn FROM encounters) WHERE rn = 1"
+)
+
+SELECT_ENCOUNTER_FEATURES_SQL = (
+    "SELECT encounter_id, recorded_at, " + ", ".join(FEATURE_COLUMNS) + ", '0' AS class FROM encounters"
+)
+
+UPSERT_ENCOUNTERS_CURRENT_SQL = _CURRENT_ENCOUNTERS
+
+PATIENT_ENCOUNTER_COUNTS_SQL = f"""
+WITH cur AS ({_CURRENT_ENCOUNTERS}),
+per AS (
+  SELECT patient_nbr, count(*) AS encounters, min(admitted_at) AS first_admitted, max(admitted_at) AS last_admitted
+  FROM cur GROUP BY patient_nbr
+)
+SELECT CAST(row_number() OVER (ORDER BY encounters DESC, patient_nbr) AS INTEGER) AS rank,
+       patient_nbr, encounters, first_admitted, last_admitted,
+       encounters / (SELECT count(*) FROM cur) AS share
+FROM per ORDER BY rank LIMIT 100
+"""
+
+LATE_ENCOUNTER_RECORDS_SQL = f"""
+WITH cur AS ({_CURRENT_ENCOUNTERS}),
+lagged AS (
+  SELECT encounter_id, admitted_at, recorded_at, source_file,
+         CAST(floor(date_diff('microsecond', admitted_at, recorded_at) / 86400000000.0) AS INTEGER) AS lag_days,
+         30 + CASE WHEN regexp_full_match(trim(time_in_hospital), '[+-]?[0-9]+([.]0*)?')
+                   THEN CAST(regexp_extract(trim(time_in_hospital), '^[+-]?[0-9]+', 0) AS BIGINT) ELSE 0 END AS threshold
+  FROM cur
+)
+SELECT encounter_id, admitted_at, recorded_at, lag_days, source_file FROM lagged WHERE lag_days > threshold
+"""
+
+_FIRSTS = ", ".join(f"first({c}) AS {c}" for c in FEATURE_COLUMNS)
+_DIFFS = ", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in FEATURE_COLUMNS)
+ENCOUNTER_VERSION_AUDIT_SQL = f"""
+WITH v AS (
+  SELECT encounter_id, recorded_at, count(*) AS copies, {_FIRSTS} FROM encounters GROUP BY encounter_id, recorded_at
+),
+agg AS (
+  SELECT encounter_id, sum(copies) AS rows, count(*) AS versions,
+         min(recorded_at) AS first_recorded, max(recorded_at) AS last_recorded
+  FROM v GROUP BY encounter_id HAVING sum(copies) > 1
+)
+SELECT a.encounter_id, CAST(a.rows AS BIGINT) AS rows, CAST(a.versions AS BIGINT) AS versions,
+       CAST(a.rows - a.versions AS BIGINT) AS exact_copies, a.first_recorded, a.last_recorded,
+       list_sort(list_filter([{_DIFFS}], lambda x: x IS NOT NULL)) AS changed
+FROM agg a
+JOIN v f ON f.encounter_id = a.encounter_id AND f.recorded_at = a.first_recorded
+JOIN v l ON l.encounter_id = a.encounter_id AND l.recorded_at = a.last_recorded
+"""

@@ -203,3 +203,24 @@ def run_clustering_from_settings(spark: SparkSession, root: str) -> DataFrame:
     summary = [run_one(spark, root, s, folder) for s in valid]
     schema = "run_id long, source string, k int, iterations int, n_points long, cost double, path string"
     return spark.createDataFrame(summary, schema)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+VALIDATE_START_SETS_SQL = """
+WITH s AS (
+  SELECT set_id, count(*) AS k, min(len(centroid)) AS dmin, max(len(centroid)) AS dmax,
+         min(cluster_id) AS cmin, max(cluster_id) AS cmax, count(DISTINCT cluster_id) AS cd,
+         bool_and(list_bool_and(list_transform(centroid, lambda v: isfinite(v)))) AS all_finite
+  FROM start_centroids GROUP BY set_id
+),
+r AS (
+  SELECT set_id, max(c) AS max_copies
+  FROM (SELECT set_id, centroid, count(*) AS c FROM start_centroids GROUP BY set_id, centroid) GROUP BY set_id
+)
+SELECT s.set_id, CAST(k AS INTEGER) AS k, CAST(CASE WHEN dmin = dmax THEN dmin END AS INTEGER) AS dims,
+       dmin <> dmax AS uneven, max_copies > 1 AS repeated,
+       NOT (cmin = 0 AND cmax = k - 1 AND cd = k) AS gaps,
+       dmin = dmax AND (cmin = 0 AND cmax = k - 1 AND cd = k) AND all_finite AS valid
+FROM s JOIN r ON r.set_id = s.set_id
+"""

@@ -337,3 +337,39 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min("point_id").alias("first_point_id")
     )
     return groups.where(F.col("copies") > 1)
+
+
+# --- reference SQL (DuckDB), the same results stated as plain queries -------
+
+VALIDATION_LABELS_SQL = "SELECT point_id, class FROM shape_points"
+DROP_LABEL_SQL = "SELECT point_id, x, y FROM shape_points"
+CONSTANT_LABEL_SQL = "SELECT point_id, x, y, '0' AS class FROM shape_points"
+REPEATED_SHAPE_LINES_SQL = """
+SELECT file_name, x, y, class, count(*) AS copies, min(point_id) AS first_point_id
+FROM shape_points GROUP BY file_name, x, y, class HAVING count(*) > 1
+"""
+
+_NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(NaN|Infinity)"
+NEAREST_CENTROID_ASSIGN_SQL = f"""
+WITH p AS (
+  SELECT point_id,
+         CASE WHEN regexp_full_match(trim(x), '{_NUMBER}') THEN CAST(trim(x) AS FLOAT) END AS fx,
+         CASE WHEN regexp_full_match(trim(y), '{_NUMBER}') THEN CAST(trim(y) AS FLOAT) END AS fy
+  FROM shape_points
+),
+pts AS (SELECT * FROM p WHERE fx IS NOT NULL AND fy IS NOT NULL),
+c AS (SELECT DISTINCT cluster_id, centroid FROM start_centroids WHERE set_id = 101),
+diffs AS (
+  SELECT point_id, cluster_id, CAST(centroid[1] - fx AS DOUBLE) AS dx, CAST(centroid[2] - fy AS DOUBLE) AS dy
+  FROM pts, c
+),
+d AS (SELECT point_id, cluster_id, sqrt(dx * dx + dy * dy) AS dist FROM diffs),
+ranked AS (
+  SELECT point_id, cluster_id, dist,
+         row_number() OVER (PARTITION BY point_id ORDER BY dist, cluster_id) AS rn
+  FROM d WHERE isfinite(dist)
+)
+SELECT pts.point_id, coalesce('k' || CAST(r.cluster_id AS VARCHAR), '') AS cluster,
+       CAST(r.cluster_id AS INTEGER) AS cluster_id, r.dist AS distance
+FROM pts LEFT JOIN ranked r ON r.point_id = pts.point_id AND r.rn = 1
+"""

@@ -201,3 +201,18 @@ def stream_distance_drift(spark: SparkSession, root: str) -> DataFrame:
         F.col("max_distance").cast("double").alias("max_distance"),
         F.when(scored > 0, F.col("n_far") / scored).alias("p_far"),
     )
+
+
+# --- reference SQL (DuckDB): the final tables as batch queries ----------------
+
+_FIRST_DELIVERIES = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY arrival_id ORDER BY arrival_time) AS rn FROM point_arrivals) WHERE rn = 1"
+)
+STREAM_DEDUPE_ARRIVALS_SQL = _FIRST_DELIVERIES
+STREAM_LATE_ARRIVALS_SQL = f"""
+SELECT arrival_id, sensor, event_time, arrival_time,
+       CAST(floor(date_diff('microsecond', event_time, arrival_time) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM ({_FIRST_DELIVERIES})
+WHERE date_diff('microsecond', event_time, arrival_time) > 7200000000
+"""

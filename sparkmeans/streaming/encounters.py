@@ -77,3 +77,10 @@ def stream_score_encounters(spark: SparkSession, root: str) -> DataFrame:
     model = stored_start_set(spark, root, MODEL_SET, FEATURE_COLUMNS)
     table = run_scores(spark, table_stream(spark, root, "encounters"), model, folder)
     return table.read()
+
+
+# Reference SQL (DuckDB): the final current table as a batch query.
+UPSERT_SQL = (
+    "SELECT " + ", ".join(UPSERT_COLUMNS) + " FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY encounter_id ORDER BY recorded_at DESC) AS rn FROM encounters) WHERE rn = 1"
+)
