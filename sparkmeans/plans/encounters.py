@@ -55,8 +55,17 @@ def encounter_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "encounters")
 
 
-def current_versions(rows: DataFrame) -> DataFrame:
-    """One row per encounter_id: the row with the greatest recorded_at, columns unchanged."""
+def current_versions(rows: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per encounter_id: the row with the greatest recorded_at, columns unchanged.
+
+    With ``columns``, only those (plus the key and recorded_at) are carried
+    through the aggregate. Rows equal in key and recorded_at are identical,
+    so projecting first gives the same rows while the shuffle leaves out the
+    large free-text note and every other unused column.
+    """
+    if columns is not None:
+        keep = ["encounter_id", "recorded_at", *[c for c in columns if c not in ("encounter_id", "recorded_at")]]
+        rows = rows.select(*keep)
     return latest_versions(rows, "encounter_id", "recorded_at")
 
 
@@ -176,7 +185,7 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+([.]0*)?$"
 
 def late_encounter_records(spark: SparkSession, root: str) -> DataFrame:
     """Current records written more than 30 days plus the stay after admission."""
-    cur = current_versions(encounter_rows(spark, root))
+    cur = current_versions(encounter_rows(spark, root), ("admitted_at", "source_file", "time_in_hospital"))
     lag = F.floor(micros_between("admitted_at", "recorded_at") / F.lit(86_400_000_000))
     stay_text = F.trim("time_in_hospital")
     stay = F.when(stay_text.rlike(WHOLE_NUMBER), F.regexp_extract(stay_text, r"^[+-]?[0-9]+", 0).try_cast("long"))
@@ -194,7 +203,7 @@ def patient_encounter_counts(spark: SparkSession, root: str, top: int = TOP_PATI
     reduced on every task), the top ``top`` are taken with a top-k, and the
     total is a scalar subquery of the same current table.
     """
-    cur = current_versions(encounter_rows(spark, root)).select("patient_nbr", "admitted_at")
+    cur = current_versions(encounter_rows(spark, root), ("patient_nbr", "admitted_at")).select("patient_nbr", "admitted_at")
     per = cur.groupBy("patient_nbr").agg(
         F.count(F.lit(1)).alias("encounters"),
         F.min("admitted_at").alias("first_admitted"),
@@ -215,7 +224,7 @@ def patient_encounter_counts(spark: SparkSession, root: str, top: int = TOP_PATI
 
 def encounter_feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per feature over current versions: n, mean, sample stddev, min, max of finite values, and n_bad."""
-    cur = current_versions(encounter_rows(spark, root))
+    cur = current_versions(encounter_rows(spark, root), FEATURE_COLUMNS)
     aggs = []
     for i, c in enumerate(FEATURE_COLUMNS):
         v = parse_finite_cell(c, "double")
@@ -254,7 +263,7 @@ def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     ``percentile_approx`` merges fixed-size sketches across tasks; with
     accuracy 10000 the rank error is at most n / 10000. n is exact.
     """
-    cur = current_versions(encounter_rows(spark, root))
+    cur = current_versions(encounter_rows(spark, root), FEATURE_COLUMNS)
     qs = list(QUANTILES)
     aggs = []
     for i, c in enumerate(FEATURE_COLUMNS):
@@ -291,7 +300,7 @@ def approx_encounter_cost(spark: SparkSession, root: str, set_ids: tuple[int, ..
     which is within any error bound, and cost no more than a sample would
     once the scan is paid for.
     """
-    cur = current_versions(encounter_rows(spark, root))
+    cur = current_versions(encounter_rows(spark, root), FEATURE_COLUMNS)
     pts = finite_encounter_points(cur)
     models = [common.stored_start_set(spark, root, s, FEATURE_COLUMNS) for s in set_ids]
     stats = km._stats_many(pts, models, FEATURES)
@@ -319,21 +328,28 @@ def run_encounters(
 
     The result keeps medical_specialty so that reports need no join back.
     """
-    cur = current_versions(encounter_rows(spark, root))
-    pts = encounter_points(cur, ("encounter_id", "medical_specialty"))
-    model, assigned = cluster(pts, k, iterations, len(FEATURE_COLUMNS), seed, init=init, feature_names=FEATURE_COLUMNS)
-    result = assigned.select(
-        "encounter_id", FEATURES, "cluster", "cluster_id", "distance", F.lit("0").alias("class"), "medical_specialty"
-    )
-    return write_run(
-        spark,
-        "cluster_encounters",
-        model,
-        result,
-        quarantine=cell_quarantine(cur, "encounter_id", FEATURE_COLUMNS),
-        rows_read=cur,
-        folder=folder,
-    )
+    cur = current_versions(encounter_rows(spark, root), (*FEATURE_COLUMNS, "medical_specialty"))
+    # The current table feeds the fit, the quarantine and the report: computed once.
+    cur = cur.persist()
+    try:
+        pts = encounter_points(cur, ("encounter_id", "medical_specialty"))
+        model, assigned = cluster(
+            pts, k, iterations, len(FEATURE_COLUMNS), seed, init=init, feature_names=FEATURE_COLUMNS
+        )
+        result = assigned.select(
+            "encounter_id", FEATURES, "cluster", "cluster_id", "distance", F.lit("0").alias("class"), "medical_specialty"
+        )
+        return write_run(
+            spark,
+            "cluster_encounters",
+            model,
+            result,
+            quarantine=cell_quarantine(cur, "encounter_id", FEATURE_COLUMNS),
+            rows_read=cur,
+            folder=folder,
+        )
+    finally:
+        cur.unpersist()
 
 
 RESULT_COLUMNS = ("encounter_id", FEATURES, "cluster", "cluster_id", "distance", "class")
@@ -406,7 +422,7 @@ def scalable_kmeans_seeding(spark: SparkSession, root: str, k: int = K, seed: in
     """k-means|| centres for current finite encounters, with candidates drawn and seeding cost."""
     from sparkmeans.operators.seeding import scalable_kmeans
 
-    pts = finite_encounter_points(current_versions(encounter_rows(spark, root)))
+    pts = finite_encounter_points(current_versions(encounter_rows(spark, root), FEATURE_COLUMNS))
     model, n_cands, cost = scalable_kmeans(pts, k, seed, rounds, id_col="encounter_id")
     data = [(j, f"k{j}", list(c), n_cands, cost) for j, c in enumerate(model.centroids)]
     return spark.createDataFrame(
@@ -422,7 +438,7 @@ def mini_batch_kmeans(spark: SparkSession, root: str, k: int = K, steps: int = 5
     """
     from sparkmeans.operators.seeding import mini_batch_kmeans as fit_mini
 
-    pts = finite_encounter_points(current_versions(encounter_rows(spark, root))).persist()
+    pts = finite_encounter_points(current_versions(encounter_rows(spark, root), FEATURE_COLUMNS)).persist()
     try:
         start = km.start_model(pts, k, len(FEATURE_COLUMNS), SEED, FEATURE_COLUMNS)
         mini = fit_mini(pts, start, steps, batches, id_col="encounter_id")

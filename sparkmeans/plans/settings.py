@@ -142,11 +142,11 @@ def validate_run_settings(spark: SparkSession, root: str) -> DataFrame:
 def _points(spark: SparkSession, root: str, source: str, features: list[str] | None, label: str | None):
     """(points with id, label and features; feature names; raw rows for text bounds) of a source."""
     df = read_table(spark, root, source)
-    if source == "encounters":
-        df = current_versions(df)
     key = df.columns[0]
     if features is None:
         features = [c for c in DEFAULT_FEATURES[source] if c != label]
+    if source == "encounters":
+        df = current_versions(df, tuple(features) + ((label,) if label else ()))
     lab = F.col(label).cast("string") if label else F.lit("0")
     fields = {f.name: f.dataType for f in df.schema.fields}
     if len(features) == 1 and isinstance(fields[features[0]], T.ArrayType):
