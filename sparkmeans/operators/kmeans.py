@@ -8,7 +8,7 @@ cluster in a partial aggregate, and a shuffle of at most k rows per partition
 and model brings the sums to the final aggregate. The Spark driver receives
 k rows per update and never sees a point.
 
-Rules, chosen to match the source job exactly:
+Rules:
 
 * C_0 is the start set; C_{t+1} is the float64 mean of the points nearest to
   C_t, rounded to float32. A centroid that wins no points moves to the origin.
@@ -76,7 +76,7 @@ def feature_bounds(
 def text_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(pos, lo_text, hi_text, lo, hi): least and greatest raw cells in code-point order.
 
-    This is how the source job finds bounds: over text, before parsing. The
+    These are the bounds of cells compared as text, before parsing. The
     cells are compared untrimmed; the chosen cells are then read as float32.
     """
     aggs = []

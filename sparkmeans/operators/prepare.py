@@ -53,7 +53,7 @@ def validation_table(df: DataFrame, id_col: str, label_col: str) -> DataFrame:
 
 
 def positional(df: DataFrame, feature_cols: Sequence[str], keep: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
-    """Features renamed to _c0.._c{d-1}, the layout of the source job's reports."""
+    """Features renamed to _c0.._c{d-1}, the layout of the plotting and reporting views."""
     return df.select(*keep, *[F.col(c).alias(f"_c{i}") for i, c in enumerate(feature_cols)], *after)
 
 

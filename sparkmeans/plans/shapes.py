@@ -1,4 +1,4 @@
-"""Jobs over labelled planar points (``shape_points``): the source job and its reports.
+"""Jobs over labelled planar points (``shape_points``): the shipped job and its reports.
 
 The shipped job clusters every usable planar point with k = 5 and 50
 iterations from the seeded start draw, and compares clusters with the stored
@@ -204,7 +204,7 @@ def feature_bounds_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kmeans_text_bounds(spark: SparkSession, root: str) -> DataFrame:
-    """The source's exact behaviour: start draw within text-ordered bounds."""
+    """Planar k-means whose start draw lies within bounds of the raw cells compared as text."""
     rows = shape_rows(spark, root)
     pts = shape_points(rows)
     bounds = km.text_bounds(rows.where(_finite_cells()), COORDS)
