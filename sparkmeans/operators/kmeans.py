@@ -263,7 +263,7 @@ def persist_features(points: DataFrame, features_col: str = FEATURES, num_partit
 def lloyd_many(
     points: DataFrame,
     models: Sequence[KMeansModel],
-    iterations: int,
+    iterations: int | Sequence[int],
     features_col: str = FEATURES,
     trace: bool = False,
     num_partitions: int | None = None,
@@ -272,6 +272,9 @@ def lloyd_many(
 ) -> list[KMeansModel]:
     """Run ``iterations`` Lloyd updates of every model over the same points.
 
+    ``iterations`` is one count for all models or one per model; a model
+    that has run its count takes no more passes while the others go on.
+
     Returns the models C_N. A model whose update leaves its centroids equal
     bit for bit has converged: every later update would repeat it, so it
     takes no more passes and ``converged_at`` records that update. With
@@ -279,14 +282,17 @@ def lloyd_many(
     ``final_stats`` those of C_N. ``on_update(t, models)`` runs after update
     t, for saving progress; ``start_update`` numbers a resumed run.
     """
-    check_parameters(iterations=iterations)
+    limits = [iterations] * len(models) if isinstance(iterations, int) else list(iterations)
+    if len(limits) != len(models):
+        raise ValueError("give one iteration count, or one per model")
+    for it in limits:
+        check_parameters(iterations=it)
     if not models:
         return []
     dims = {m.dims for m in models}
     if len(dims) != 1:
         raise ValueError(f"models of different dimension {sorted(dims)} cannot share points")
     n = len(models)
-    total = start_update + iterations
     feats = persist_features(points, features_col, num_partitions)
     try:
         current = list(models)
@@ -294,8 +300,8 @@ def lloyd_many(
         last: list[dict | None] = [None] * n
         converged: list[int | None] = [None] * n
         t = start_update
-        for _ in range(iterations):
-            active = [i for i in range(n) if converged[i] is None]
+        for step in range(max(limits)):
+            active = [i for i in range(n) if converged[i] is None and step < limits[i]]
             if not active:
                 break
             stats = _stats_many(feats, [current[i] for i in active], FEATURES)
@@ -318,6 +324,7 @@ def lloyd_many(
                 last[i] = extra[slot]
         out = []
         for i, m in enumerate(current):
+            total = start_update + limits[i]
             kw = {"updates_run": total, "converged_at": converged[i]}
             if trace:
                 done = len(traces[i]) + start_update

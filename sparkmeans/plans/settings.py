@@ -163,46 +163,66 @@ def _points(spark: SparkSession, root: str, source: str, features: list[str] | N
     return pts, features, df
 
 
-def run_one(spark: SparkSession, root: str, setting, folder: str) -> tuple:
-    """Cluster one valid setting; write its assignments and centroids; return its summary row."""
+def _start(spark: SparkSession, root: str, setting, pts: DataFrame, names, raw: DataFrame, dims: int) -> KMeansModel:
+    """The run's start set: a stored set, or the seeded draw within numeric or text bounds."""
     from sparkmeans.plans.common import stored_start_set
 
-    k, iterations = setting["k"], setting["iterations"]
+    k = setting["k"]
     seed = setting["seed"] if setting["seed"] is not None else DEFAULT_SEED
-    pts, names, raw = _points(spark, root, setting["source"], setting["feature_columns"], setting["label_column"])
-    dims = pts.select(F.max(F.size(FEATURES))).first()[0]
-    if dims is None:
-        raise ValueError(f"run {setting['run_id']}: the source has no usable rows")
-    pts = pts.where(F.size(FEATURES) == dims)
     if setting["init_set_id"] is not None:
-        start = stored_start_set(spark, root, setting["init_set_id"], names)
-    elif (setting["bounds_order"] or "numeric").strip().lower() == "text" and len(names) == dims:
+        return stored_start_set(spark, root, setting["init_set_id"], names)
+    if (setting["bounds_order"] or "numeric").strip().lower() == "text" and len(names) == dims:
         text = raw.select(*[F.col(c).cast("string").alias(c) for c in names])
         usable = F.array(*[F.when(is_finite(parse_float_cell(c)), F.lit(1)) for c in names])
         bounds = km.text_bounds(text.where(all_present(usable)), names)
-        start = km.model_from_coordinates(km.random_centroids(bounds, k, seed), names)
-    else:
-        start = km.start_model(pts, k, dims, seed, names if len(names) == dims else ())
-    model = km.fit(pts, start, iterations, num_partitions=setting["partitions_number"], trace=True)
-    out = f"{folder}/run_id={setting['run_id']}"
-    km.assign_points(pts, model).write.parquet(f"{out}/assignments")
-    model.save(spark, f"{out}/centroids")
-    stats = model.final_stats
-    return (int(setting["run_id"]), setting["source"], int(k), int(iterations), int(stats.n_assigned), float(stats.cost), out)
+        return km.model_from_coordinates(km.random_centroids(bounds, k, seed), names)
+    return km.start_model(pts, k, dims, seed, names if len(names) == dims else ())
+
+
+def run_group(spark: SparkSession, root: str, group: list, folder: str) -> list[tuple]:
+    """Fit every setting of one (source, features, label) together; write each run's tables.
+
+    The runs share one persisted copy of the points and one scan per update
+    (see :func:`sparkmeans.operators.kmeans.lloyd_many`); a run that has done
+    its iterations drops out of later passes. Results do not depend on the
+    partition count, so the group uses the largest one it asks for.
+    """
+    first = group[0]
+    pts, names, raw = _points(spark, root, first["source"], first["feature_columns"], first["label_column"])
+    dims = pts.select(F.max(F.size(FEATURES))).first()[0]
+    if dims is None:
+        raise ValueError(f"runs {[g['run_id'] for g in group]}: the source has no usable rows")
+    pts = pts.where(F.size(FEATURES) == dims)
+    starts = [_start(spark, root, g, pts, names, raw, dims) for g in group]
+    partitions = max(g["partitions_number"] for g in group)
+    models = km.lloyd_many(pts, starts, [g["iterations"] for g in group], num_partitions=partitions, trace=True)
+    summary = []
+    for g, model in zip(group, models):
+        out = f"{folder}/run_id={g['run_id']}"
+        km.assign_points(pts, model).write.parquet(f"{out}/assignments")
+        model.save(spark, f"{out}/centroids")
+        st = model.final_stats
+        summary.append((int(g["run_id"]), g["source"], int(g["k"]), int(g["iterations"]), int(st.n_assigned), float(st.cost), out))
+    return summary
 
 
 def run_clustering_from_settings(spark: SparkSession, root: str) -> DataFrame:
     """Run every valid setting; one summary row per run with the folder holding its tables.
 
-    Runs are independent Spark jobs, taken one after another; each one's
-    points stay on the executors and only its centroids reach the Spark driver.
+    Valid settings over the same source, features and label are fitted
+    together; each group's points stay on the executors and only centroids
+    reach the Spark driver.
     """
     folder = new_run_dir(spark, "settings_runs")
     checked = run_checks(spark, root)
     valid = checked.where(F.size("failed") == 0).orderBy("run_id").collect()
-    summary = [run_one(spark, root, s, folder) for s in valid]
+    groups: dict[tuple, list] = {}
+    for s in valid:
+        key = (s["source"], tuple(s["feature_columns"] or ()), s["label_column"])
+        groups.setdefault(key, []).append(s)
+    summary = [row for group in groups.values() for row in run_group(spark, root, group, folder)]
     schema = "run_id long, source string, k int, iterations int, n_points long, cost double, path string"
-    return spark.createDataFrame(summary, schema)
+    return spark.createDataFrame(sorted(summary), schema)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------
