@@ -175,3 +175,33 @@ def silhouette_scores(points: DataFrame, models: Sequence[KMeansModel]) -> list[
         aggs.append(F.expr(f"avg({s})").alias(f"s{i}"))
     row = points.agg(*aggs).first()
     return [row[f"s{i}"] for i in range(len(models))]
+
+
+def pairwise_adjusted_rand(cells: DataFrame) -> DataFrame:
+    """Adjusted Rand index per ``pair`` from a contingency table (pair, a, b, nij).
+
+    The table has at most pairs x k x k rows, so the windows that total its
+    rows and columns run over a small table.
+    """
+
+    def c2(x: Column) -> Column:
+        return x * (x - 1) / 2
+
+    first_of_a = F.row_number().over(Window.partitionBy("pair", "a").orderBy("b")) == 1
+    first_of_b = F.row_number().over(Window.partitionBy("pair", "b").orderBy("a")) == 1
+    marked = cells.select(
+        "pair",
+        "nij",
+        F.when(first_of_a, c2(F.sum("nij").over(Window.partitionBy("pair", "a")))).alias("ca"),
+        F.when(first_of_b, c2(F.sum("nij").over(Window.partitionBy("pair", "b")))).alias("cb"),
+    )
+    totals = marked.groupBy("pair").agg(
+        F.sum(c2(F.col("nij"))).alias("h"),
+        F.sum("nij").alias("n"),
+        F.sum("ca").alias("sa"),
+        F.sum("cb").alias("sb"),
+    )
+    e = F.col("sa") * F.col("sb") / c2(F.col("n"))
+    denom = (F.col("sa") + F.col("sb")) / 2 - e
+    index = F.when(denom == 0, F.lit(1.0)).otherwise((F.col("h") - e) / denom)
+    return totals.select("pair", index.alias("adjusted_rand_index"), F.col("n").cast("long").alias("n_points"))

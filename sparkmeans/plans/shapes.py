@@ -373,3 +373,45 @@ SELECT pts.point_id, coalesce('k' || CAST(r.cluster_id AS VARCHAR), '') AS clust
        CAST(r.cluster_id AS INTEGER) AS cluster_id, r.dist AS distance
 FROM pts LEFT JOIN ranked r ON r.point_id = pts.point_id AND r.rn = 1
 """
+
+
+STABILITY_SEEDS = (1, 2, 3, 4, 5)
+
+
+def cluster_stability(spark: SparkSession, root: str, seeds: tuple[int, ...] = STABILITY_SEEDS) -> DataFrame:
+    """Agreement of planar clusterings started from different seeds (k = 5, 50 updates).
+
+    All seeds are fitted together, one scan per update. Each point is then
+    labelled by every model in one projection, and one aggregate counts
+    points per (pair of seeds, cluster, cluster); the adjusted Rand index of
+    each pair follows from that small table. Points left unassigned by a
+    model are left out of that model's pairs.
+    """
+    pts = shape_points(shape_rows(spark, root)).select("point_id", FEATURES)
+    bounds = km.feature_bounds(pts, 2).persist()
+    try:
+        starts = [km.model_from_coordinates(km.random_centroids(bounds, K, s), COORDS) for s in seeds]
+    finally:
+        bounds.unpersist()
+    models = km.lloyd_many(pts, starts, ITERATIONS, trace=True)
+    labelled = pts.select(*[km.nearest_struct(m)["cluster_id"].alias(f"c{i}") for i, m in enumerate(models)])
+    pairs = [(a, b) for a in range(len(seeds)) for b in range(a + 1, len(seeds))]
+    per_pair = F.array(
+        *[F.struct(F.lit(p).alias("pair"), F.col(f"c{a}").alias("a"), F.col(f"c{b}").alias("b")) for p, (a, b) in enumerate(pairs)]
+    )
+    cells = (
+        labelled.select(F.inline(per_pair))
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        .groupBy("pair", "a", "b")
+        .agg(F.count(F.lit(1)).cast("double").alias("nij"))
+    )
+    scores = common.pairwise_adjusted_rand(cells)
+    costs = [float(m.final_stats.cost) for m in models]
+    meta = spark.createDataFrame(
+        [(p, seeds[a], seeds[b], costs[a], costs[b]) for p, (a, b) in enumerate(pairs)],
+        "pair int, seed_a long, seed_b long, cost_a double, cost_b double",
+    )
+    # meta has one row per pair of seeds, a table bounded by the seed list.
+    return meta.join(F.broadcast(scores), "pair", "inner").select(
+        "seed_a", "seed_b", "adjusted_rand_index", "n_points", "cost_a", "cost_b"
+    )

@@ -99,3 +99,30 @@ def test_stream_file_parser_reads_each_file_once(spark, sf001, tmp_path):
         run_file_parser(spark, stream, folder)
     got = spark.read.parquet(f"{folder}/fields").drop("batch_id")
     assert rows_of(got) == rows_of(parse_delimited_lines(spark, sf001))
+
+
+def brute_ari(a, b):
+    from collections import Counter
+    from math import comb
+
+    n = len(a)
+    nij = Counter(zip(a, b))
+    sa = sum(comb(v, 2) for v in Counter(a).values())
+    sb = sum(comb(v, 2) for v in Counter(b).values())
+    h = sum(comb(v, 2) for v in nij.values())
+    e = sa * sb / comb(n, 2)
+    return (h - e) / ((sa + sb) / 2 - e)
+
+
+def test_pairwise_adjusted_rand_matches_brute_force(spark):
+    from sparkmeans.plans.common import pairwise_adjusted_rand
+
+    rng = np.random.default_rng(9)
+    a = rng.integers(0, 4, size=300).tolist()
+    b = [x if rng.random() < 0.7 else int(rng.integers(0, 5)) for x in a]
+    rows = [(0, x, y) for x, y in zip(a, b)] + [(1, x, x) for x in a]
+    df = spark.createDataFrame(rows, "pair int, a int, b int")
+    cells = df.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).cast("double").alias("nij"))
+    got = {r["pair"]: r["adjusted_rand_index"] for r in pairwise_adjusted_rand(cells).collect()}
+    assert abs(got[0] - brute_ari(a, b)) < 1e-12
+    assert abs(got[1] - 1.0) < 1e-12
