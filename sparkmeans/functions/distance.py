@@ -81,20 +81,28 @@ def squared_distance_hof_sql(features: str, centroid: str) -> str:
     )
 
 
-def distances_sql(features: str, centroids: Sequence[Sequence[float]]) -> str:
-    """SQL text of array<double>: distance from the point to every centroid, in cluster order."""
+def _spell(centroids: Sequence[Sequence[float]], spelled: bool | None) -> bool:
+    if spelled is not None:
+        return spelled
     k = len(centroids)
     d = len(centroids[0]) if k else 0
-    if k * d <= SPELLED_OUT_TERMS:
+    return k * d <= SPELLED_OUT_TERMS
+
+
+def distances_sql(features: str, centroids: Sequence[Sequence[float]], spelled: bool | None = None) -> str:
+    """SQL text of array<double>: distance from the point to every centroid, in cluster order."""
+    if _spell(centroids, spelled):
         return "array(" + ", ".join(f"sqrt({squared_distance_sql(features, c)})" for c in centroids) + ")"
     return f"transform({matrix_sql(centroids)}, c -> sqrt({squared_distance_hof_sql(features, 'c')}))"
 
 
-def nearest_sql(features: str, centroids: Sequence[Sequence[float]]) -> str:
-    """SQL text of struct<distance double, cluster_id int> of the nearest centroid, or null."""
-    k = len(centroids)
-    d = len(centroids[0]) if k else 0
-    if k * d <= SPELLED_OUT_TERMS:
+def nearest_sql(features: str, centroids: Sequence[Sequence[float]], spelled: bool | None = None) -> str:
+    """SQL text of struct<distance double, cluster_id int> of the nearest centroid, or null.
+
+    ``spelled`` forces the spelled-out (True) or higher-order (False) form;
+    by default the model's size decides.
+    """
+    if _spell(centroids, spelled):
         cands = []
         for j, c in enumerate(centroids):
             dist = f"sqrt({squared_distance_sql(features, c)})"
@@ -102,7 +110,7 @@ def nearest_sql(features: str, centroids: Sequence[Sequence[float]]) -> str:
                 f"CASE WHEN {dist} < {_INF} THEN named_struct('distance', {dist}, 'cluster_id', {j}) END"
             )
         return "array_min(array(" + ", ".join(cands) + "))"
-    dists = distances_sql(features, centroids)
+    dists = distances_sql(features, centroids, False)
     return (
         f"array_min(transform({dists}, (x, j) -> "
         f"CASE WHEN x < {_INF} THEN named_struct('distance', x, 'cluster_id', j) END))"
@@ -131,7 +139,7 @@ def distances(features: str, centroids: Sequence[Sequence[float]]) -> Column:
     return F.expr(distances_sql(_name(features), centroids))
 
 
-def nearest(features: str, centroids: Sequence[Sequence[float]]) -> Column:
+def nearest(features: str, centroids: Sequence[Sequence[float]], spelled: bool | None = None) -> Column:
     """struct<distance double, cluster_id int> of the nearest centroid, or null.
 
     Non-finite distances (from NaN or infinite coordinates) are replaced by null
@@ -139,7 +147,7 @@ def nearest(features: str, centroids: Sequence[Sequence[float]]) -> Column:
     null result. Struct order compares distance first and cluster id second,
     which sends ties to the lower id.
     """
-    return F.expr(nearest_sql(_name(features), centroids))
+    return F.expr(nearest_sql(_name(features), centroids, spelled))
 
 
 def second_nearest_distance(features: str, centroids: Sequence[Sequence[float]], own: str) -> Column:

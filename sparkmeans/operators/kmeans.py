@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmeans.functions.cells import is_finite
-from sparkmeans.functions.distance import nearest
+from sparkmeans.functions.distance import SPELLED_OUT_TERMS, nearest
 from sparkmeans.functions.draw import md5_uniform_col
 from sparkmeans.operators.model import IterationStats, KMeansModel, cluster_name, same_bits
 
@@ -153,9 +153,9 @@ def coordinates(model: KMeansModel, spark: SparkSession) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def nearest_struct(model: KMeansModel, features_col: str = FEATURES) -> Column:
+def nearest_struct(model: KMeansModel, features_col: str = FEATURES, spelled: bool | None = None) -> Column:
     """struct<distance, cluster_id> of the nearest centroid of the model, or null."""
-    return nearest(features_col, model.centroids)
+    return nearest(features_col, model.centroids, spelled)
 
 
 def assign_points(df: DataFrame, model: KMeansModel, features_col: str = FEATURES) -> DataFrame:
@@ -205,7 +205,12 @@ def _stats_many(points: DataFrame, models: Sequence[KMeansModel], features_col:
     else:
         # One column per model first, so each nearest-centroid expression is
         # generated as its own method, then one row per (point, model).
-        per_model = points.select(f.alias("f"), *[nearest_struct(m, features_col).alias(f"nb{i}") for i, m in enumerate(models)])
+        # Spelled-out distances are faster only while the whole projection
+        # stays small; past that its generated code grows too large.
+        spelled = sum(m.k * m.dims for m in models) <= SPELLED_OUT_TERMS
+        per_model = points.select(
+            f.alias("f"), *[nearest_struct(m, features_col, spelled).alias(f"nb{i}") for i, m in enumerate(models)]
+        )
         pairs = F.array(*[F.struct(F.lit(i).alias("m"), F.col(f"nb{i}").alias("nb")) for i in range(len(models))])
         keyed = per_model.select(F.inline(pairs), "f")
     dist = F.col("nb.distance")

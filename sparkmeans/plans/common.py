@@ -158,10 +158,13 @@ def silhouette_scores(points: DataFrame, models: Sequence[KMeansModel]) -> list[
     centroid and b the least distance to any other centroid (b is null when
     k = 1, and such points score 0); s = (b - a) / max(a, b), 0 when both are 0.
     """
+    from sparkmeans.functions.distance import SPELLED_OUT_TERMS
+
     f = ident(FEATURES)
+    spelled = sum(m.k * m.dims for m in models) <= SPELLED_OUT_TERMS
     aggs = []
     for i, m in enumerate(models):
-        dists = distances_sql(f, m.centroids)
+        dists = distances_sql(f, m.centroids, spelled)
         fin = f"filter({dists}, x -> x < CAST('Infinity' AS DOUBLE))"
         srt = f"array_sort({fin})"
         a = f"element_at({srt}, 1)"

@@ -512,3 +512,21 @@ FROM agg a
 JOIN v f ON f.encounter_id = a.encounter_id AND f.recorded_at = a.first_recorded
 JOIN v l ON l.encounter_id = a.encounter_id AND l.recorded_at = a.last_recorded
 """
+
+
+def encounter_cost_by_k(spark: SparkSession, root: str, ks: range = range(2, 11), iterations: int = 20) -> DataFrame:
+    """Final cost and empty clusters of encounter k-means for each k, all k fitted together.
+
+    Every k starts from the seeded draw within the same bounds; the models
+    share one persisted copy of the points and one scan per update.
+    """
+    cur = current_versions(encounter_rows(spark, root), FEATURE_COLUMNS)
+    pts = encounter_points(cur)
+    bounds = km.feature_bounds(pts, len(FEATURE_COLUMNS)).persist()
+    try:
+        starts = [km.model_from_coordinates(km.random_centroids(bounds, k, SEED), FEATURE_COLUMNS) for k in ks]
+    finally:
+        bounds.unpersist()
+    models = km.lloyd_many(pts, starts, iterations, trace=True)
+    data = [(k, float(m.final_stats.cost), int(m.final_stats.n_empty), int(m.final_stats.n_assigned)) for k, m in zip(ks, models)]
+    return spark.createDataFrame(data, "k int, cost double, n_empty int, n_assigned long")

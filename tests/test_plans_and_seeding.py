@@ -126,3 +126,38 @@ def test_pairwise_adjusted_rand_matches_brute_force(spark):
     got = {r["pair"]: r["adjusted_rand_index"] for r in pairwise_adjusted_rand(cells).collect()}
     assert abs(got[0] - brute_ari(a, b)) < 1e-12
     assert abs(got[1] - 1.0) < 1e-12
+
+
+def test_models_fitted_together_match_each_fitted_alone(spark):
+    pts, arr = blobs(spark)
+    starts = [KMeansModel(tuple(tuple(float(v) for v in arr[i * 37]) for i in range(k))) for k in (2, 3, 4)]
+    together = km.lloyd_many(pts, starts, 6, features_col="features")
+    for start, joint in zip(starts, together):
+        alone = km.lloyd_many(pts, [start], 6, features_col="features")[0]
+        assert np.allclose(np.array(joint.centroids), np.array(alone.centroids), rtol=1e-6, atol=1e-6)
+
+
+def test_both_distance_forms_pick_the_same_centroid(spark):
+    model = KMeansModel(((0.0, 0.0), (2.0, 0.0), (0.0, 2.0)))
+    # Made-up rows for the test: a tie, a NaN, an infinity, a null element and a null array.
+    rows = [
+        (0, [1.0, 0.0]),
+        (1, [1.9, 0.1]),
+        (2, [float("nan"), 1.0]),
+        (3, [float("inf"), 0.0]),
+        (4, [None, 1.0]),
+        (5, None),
+        (6, [-3.0, 5.0]),
+    ]
+    df = spark.createDataFrame(rows, "id long, features array<float>")
+    out = df.select(
+        "id",
+        km.nearest_struct(model, "features", True).alias("a"),
+        km.nearest_struct(model, "features", False).alias("b"),
+    ).orderBy("id").collect()
+    for r in out:
+        assert r["a"] == r["b"], r["id"]
+    assert out[0]["a"]["cluster_id"] == 0
+    assert out[1]["a"]["cluster_id"] == 1
+    assert out[6]["a"]["cluster_id"] == 2
+    assert out[5]["a"] is None
