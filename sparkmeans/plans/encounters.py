@@ -328,16 +328,23 @@ def run_encounters(
 
     The result keeps medical_specialty so that reports need no join back.
     """
-    cur = current_versions(encounter_rows(spark, root), (*FEATURE_COLUMNS, "medical_specialty"))
+    cur = current_versions(encounter_rows(spark, root), (*FEATURE_COLUMNS, "medical_specialty", "admitted_at"))
     # The current table feeds the fit, the quarantine and the report: computed once.
     cur = cur.persist()
     try:
-        pts = encounter_points(cur, ("encounter_id", "medical_specialty"))
+        pts = encounter_points(cur, ("encounter_id", "medical_specialty", "admitted_at"))
         model, assigned = cluster(
             pts, k, iterations, len(FEATURE_COLUMNS), seed, init=init, feature_names=FEATURE_COLUMNS
         )
         result = assigned.select(
-            "encounter_id", FEATURES, "cluster", "cluster_id", "distance", F.lit("0").alias("class"), "medical_specialty"
+            "encounter_id",
+            FEATURES,
+            "cluster",
+            "cluster_id",
+            "distance",
+            F.lit("0").alias("class"),
+            "medical_specialty",
+            "admitted_at",
         )
         return write_run(
             spark,
@@ -415,6 +422,33 @@ def distance_outliers(spark: SparkSession, root: str, sigmas: float = 3.0) -> Da
     )
 
 
+def monthly_distance_drift(result: DataFrame, time_col: str = "admitted_at") -> DataFrame:
+    """Per UTC month of ``time_col``: assigned rows, mean and greatest distance to their centroid.
+
+    ``relative_mean`` is the month's mean distance over the mean of all
+    assigned rows; a month well above 1 holds points the model fits worse,
+    a sign to refit. Rows without a time form the null month. The monthly
+    table has one row per month, so the overall mean is taken over it.
+    """
+    month = F.date_format(utc_wall_clock(result, time_col), "yyyy-MM")
+    per = result.where(F.col("cluster") != "").groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.sum("distance").alias("total"),
+        F.max("distance").alias("max_distance"),
+    )
+    whole = Window.partitionBy()
+    overall = F.sum("total").over(whole) / F.sum("n").over(whole)
+    mean = F.col("total") / F.col("n")
+    return per.select(
+        "month", "n", mean.alias("mean_distance"), "max_distance", (mean / overall).alias("relative_mean")
+    )
+
+
+def cluster_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How far each admission month's current encounters lie from the fitted centroids."""
+    return monthly_distance_drift(run_encounters(spark, root).result)
+
+
 # --- seeding at scale ----------------------------------------------------------
 
 

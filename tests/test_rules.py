@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkmeans.operators import kmeans as km
 from sparkmeans.operators.model import KMeansModel
+from sparkmeans.plans.encounters import monthly_distance_drift
 from sparkmeans.plans.runs import cluster
 
 
@@ -174,3 +176,26 @@ def test_distance_is_float32_difference_float64_sum(spark):
     a = np.float32(np.float32(1.0) - np.float32(0.1))
     b = np.float32(np.float32(3.0) - np.float32(0.2))
     assert got == math.sqrt(float(a) * float(a) + float(b) * float(b))
+
+
+def test_monthly_distance_drift_by_hand(spark):
+    # Made-up clustering result for the test: an unassigned row, a row without
+    # a time and a repeated row, which counts twice.
+    rows = [
+        ("a", dt.datetime(2020, 1, 5), "c0", 1.0),
+        ("b", dt.datetime(2020, 1, 20), "c1", 3.0),
+        ("b", dt.datetime(2020, 1, 20), "c1", 3.0),
+        ("c", dt.datetime(2020, 2, 1), "c0", 2.0),
+        ("d", dt.datetime(2020, 2, 10), "", None),
+        ("e", None, "c1", 4.0),
+    ]
+    df = spark.createDataFrame(rows, "encounter_id string, admitted_at timestamp_ntz, cluster string, distance double")
+    got = {r["month"]: r for r in monthly_distance_drift(df).collect()}
+    overall = 13.0 / 5.0
+    assert set(got) == {"2020-01", "2020-02", None}
+    jan, feb, none = got["2020-01"], got["2020-02"], got[None]
+    assert (jan["n"], feb["n"], none["n"]) == (3, 1, 1)
+    assert abs(jan["mean_distance"] - 7.0 / 3.0) < 1e-12 and jan["max_distance"] == 3.0
+    assert abs(jan["relative_mean"] - (7.0 / 3.0) / overall) < 1e-12
+    assert abs(feb["relative_mean"] - 2.0 / overall) < 1e-12
+    assert none["mean_distance"] == 4.0 and abs(none["relative_mean"] - 4.0 / overall) < 1e-12
