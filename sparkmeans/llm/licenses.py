@@ -36,8 +36,10 @@ def _words(text: Column) -> Column:
 
 def template_vectors(spark: SparkSession, templates: list[tuple[str, str]]) -> tuple[DataFrame, float]:
     """(template, licence, word, weight) with vectors of length 1, and the weight of a word in none of them."""
-    rows = [F.struct(F.lit(i).alias("template"), F.lit(n).alias("licence"), F.lit(t).alias("text"))
-            for i, (n, t) in enumerate(templates)]
+    rows = [
+        F.struct(F.lit(i).alias("template"), F.lit(licence).alias("licence"), F.lit(text).alias("text"))
+        for i, (licence, text) in enumerate(templates)
+    ]
     words = spark.range(1).select(F.inline(F.array(*rows))).withColumn("word", F.explode(_words(F.col("text"))))
     counts = words.groupBy("template", "licence", "word").agg(F.count(F.lit(1)).alias("n"))
     held = words.groupBy("word").agg(F.count_distinct("template").alias("held"))

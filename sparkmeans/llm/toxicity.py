@@ -52,10 +52,18 @@ class Windows:
     def _coder(content: bytes) -> zstandard.ZstdCompressor:
         size = max(10, min(19, len(content).bit_length()))
         settings = zstandard.ZstdCompressionParameters(
-            format=zstandard.FORMAT_ZSTD1_MAGICLESS, strategy=zstandard.STRATEGY_BTOPT, min_match=3, search_log=5,
-            target_length=16, hash_log=size, chain_log=size, window_log=20,
-            write_content_size=0, write_dict_id=0, write_checksum=0,
-        )
+            format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+            strategy=zstandard.STRATEGY_BTOPT,
+            min_match=3,
+            search_log=5,
+            target_length=16,
+            hash_log=size,
+            chain_log=size,
+            window_log=20,
+            write_content_size=0,
+            write_dict_id=0,
+            write_checksum=0,
+        )
         words = zstandard.ZstdCompressionDict(content + LEAD, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         words.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=words, compression_params=settings)
