@@ -10,9 +10,10 @@ a set near the top of its band is also looked up under the next one. Which
 segments to use is a matter of cost. In small sets a segment would hold a
 single n-gram that hundreds of texts share, so there fewer, larger segments
 are used, each also with every one element left out: agreement up to one
-deletion counts for two segments. In large sets there are twice as many
-segments as needed, and each set uses its rarest ones, in an order on which
-all sets agree. Boilerplate shared by many texts thus brings none together.
+deletion counts for two segments. In large sets there are more segments than
+needed, and each set uses its cheapest ones, in an order on which all sets
+agree: first those without very common n-grams, then those with the most
+n-grams. A passage that many texts share thus rarely fills a whole segment.
 
 What agrees on a segment forms groups; in each, the sets themselves are
 compared exactly, and only links that hold are followed.
@@ -34,8 +35,10 @@ from sparkmeans.llm.word_hashes import mix, shingle_sets
 from sparkmeans.sources.tables import read_table
 
 #: Largest set size of each band, and below SMALL how many segments with one-element deletions it has.
-BANDS = [6, 13, *(14 * 4**i for i in range(1, 16))]
+BANDS = [6, *(7 * 2**i - 1 for i in range(1, 30))]
 DELETIONS = {6: 1, 13: 2}
+#: Segments of larger sets, as a multiple of those needed.
+SPARE = 1.4
 #: Counters of the n-gram frequency sketch.
 SLOTS = 1 << 20
 #: N-grams in the sets that one task compares, and sets of one group that it compares at once.
@@ -60,7 +63,7 @@ def segment_keys(ngrams: np.ndarray, cost: np.ndarray, percent: int) -> np.ndarr
             continue
         salt = np.uint64((band + 1) * 0x2545F4914F6CDD1D % (1 << 64))
         few = DELETIONS.get(BANDS[band])
-        segments = few or 2 * (most_different(BANDS[band], BANDS[band], percent) + 1)
+        segments = few or int(SPARE * (most_different(BANDS[band], BANDS[band], percent) + 1))
         of = (ngrams % np.uint64(segments)).astype(np.int64)
         order = np.argsort(of, kind="stable")
         used, first = np.unique(of[order], return_index=True)
@@ -76,7 +79,9 @@ def segment_keys(ngrams: np.ndarray, cost: np.ndarray, percent: int) -> np.ndarr
             continue
         needed = most_different(size, largest, percent) + 1
         found = mix(sums + label)
-        rank = (np.minimum.reduceat(cost[order], first).astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
+        held = np.minimum(np.diff(np.append(first, size)), 15).astype(np.uint64)
+        common = np.minimum.reduceat(cost[order], first).astype(np.uint64)
+        rank = (common << np.uint64(58)) | ((np.uint64(15) - held) << np.uint64(54)) | (found >> np.uint64(10))
         if len(found) > needed:
             found = found[np.argpartition(rank, needed - 1)[:needed]]
         elif len(found) < needed:
@@ -121,7 +126,7 @@ def _costs(summaries: DataFrame) -> np.ndarray:
 
 
 def _keys(docs: DataFrame, words: int, percent: int, costs: np.ndarray) -> DataFrame:
-    """(key, set, other): a set looked up under a key, or, with a null key, two sets that met in a task."""
+    """(key, set, other): a set looked up under a key, or, where other isn't null, two sets that met in a task."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +147,7 @@ def _keys(docs: DataFrame, words: int, percent: int, costs: np.ndarray) -> DataF
             leader = owner[np.flatnonzero(first)][np.cumsum(first) - 1]
             met = np.unique(np.stack([leader[~first], owner[~first]]), axis=1)
             columns = [
-                pa.concat_arrays([pa.array(key[first]), pa.nulls(met.shape[1], pa.int64())]),
+                pa.array(np.concatenate([key[first], met.sum(axis=0)])),
                 pa.array(np.concatenate([owner[first], met[0]])),
                 pa.concat_arrays([pa.nulls(int(first.sum()), pa.int64()), pa.array(met[1])]),
             ]
@@ -201,10 +206,9 @@ def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
 
 def similar_sets(docs: DataFrame, summaries: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, component) of the sets that have links, from docs (id, text) and their summaries."""
-    keys = stored(_keys(docs, words, percent, _costs(summaries)), "segments")
     leader = F.first("set").over(Window.partitionBy("key").orderBy("set"))
-    met = keys.where("key is not null").select(leader.alias("a"), F.col("set").alias("b")).where("a <> b")
-    near = met.union(keys.where("key is null").select("set", "other"))
+    keys = _keys(docs, words, percent, _costs(summaries)).withColumn("leader", leader)
+    near = keys.select(F.when(F.col("other").isNull(), F.col("leader")).otherwise(F.col("other")).alias("a"), F.col("set").alias("b"))
     groups = connected_components(near)
 
     chosen = summaries.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"))
