@@ -40,10 +40,10 @@ DELETIONS = {6: 1, 13: 2}
 #: Segments of larger sets, as a multiple of those needed.
 SPARE = 1.4
 #: Counters of the n-gram frequency sketch.
-SLOTS = 1 << 20
-#: N-grams in the sets that one task compares, and sets of one group that it compares at once.
-TASK_NGRAMS = 1_500_000
-TASK_SETS = 4_000
+SLOTS = 1 << 22
+SLOT_SHIFT = np.uint64(42)
+#: About how many n-grams the sets have that are compared at once.
+TASK_NGRAMS = 1_000_000
 
 
 def most_different(a: int, b: int, percent: int) -> int:
@@ -101,18 +101,19 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
     """Per text (id, n, set); and per task the counters (slot, n) that stand out, with a null set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["id", "n", "set", "slot"], np.zeros(SLOTS, np.int64)
+        names, counts = ["id", "n", "set", "slot"], np.zeros(SLOTS, np.int32)
         for batch in batches:
             sets = shingle_sets(batch.column(1), words)
             for ngrams in sets:
-                counts[(ngrams >> np.uint64(44)).astype(np.int64)] += 1
+                counts[(ngrams >> SLOT_SHIFT).astype(np.int64)] += 1
             ids = [set_id(s) if len(s) else None for s in sets]
             sizes = pa.array([len(s) for s in sets], pa.int64())
             columns = [batch.column(0), sizes, pa.array(ids, pa.int64()), pa.nulls(len(sets), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names)
-        slots = np.flatnonzero(counts > 8 + 4 * counts.mean())
+        mean = counts.mean()
+        slots = np.flatnonzero(counts > 1 + mean + 5 * np.sqrt(mean))
         none = pa.nulls(len(slots), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, pa.array(counts[slots]), none, pa.array(slots)], names)
+        yield pa.RecordBatch.from_arrays([none, pa.array(counts[slots].astype(np.int64)), none, pa.array(slots)], names)
 
     return docs.mapInArrow(read, "id long, n long, set long, slot long")
 
@@ -134,7 +135,7 @@ def _keys(docs: DataFrame, words: int, percent: int, costs: np.ndarray) -> DataF
             for ngrams in shingle_sets(batch.column(1), words):
                 if len(ngrams) and (own := set_id(ngrams)) not in seen:
                     seen.add(own)
-                    cost = costs[(ngrams >> np.uint64(44)).astype(np.int64)]
+                    cost = costs[(ngrams >> SLOT_SHIFT).astype(np.int64)]
                     keys.append(np.unique(segment_keys(ngrams, cost, percent)))
                     ids.append(np.full(len(keys[-1]), own, np.int64))
             if not ids:
@@ -201,6 +202,7 @@ def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
         joined = labels != np.arange(len(sets))
         return pd.DataFrame({"a": ids[joined], "b": ids[labels[joined]]})
 
+    members = members.select("task", "component", "set", "text", "asks")
     return members.groupBy("task").applyInPandas(compare, "a long, b long")
 
 
@@ -213,43 +215,39 @@ def similar_sets(docs: DataFrame, summaries: DataFrame, words: int, percent: int
 
     chosen = summaries.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     members = groups.withColumnRenamed("id", "set").join(chosen, "set")
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("sets"))
+    sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / TASK_NGRAMS).alias("parts"))
     members = stored(members.join(sizes, "component"), "members")
     tasks = int((members.agg(F.sum("n")).first()[0] or 0) // TASK_NGRAMS) + 1
-    same_id = F.col("id").eqNullSafe(F.col("doc"))
-    texts = docs.select(F.col("id").alias("doc"), "text")
-
-    def compared(rows: DataFrame) -> DataFrame:
-        found = rows.join(texts, same_id).select("task", "component", "set", "text", "asks")
-        return _compare(found, words, percent)
+    texts = members.join(docs.select(F.col("id").alias("doc"), "text"), F.col("id").eqNullSafe(F.col("doc")))
+    texts = stored(texts.select("component", "set", "parts", "text"), "candidates")
 
     def part(salt: int) -> F.Column:
-        return F.pmod(F.xxhash64(F.lit(salt), "set"), F.ceil(F.col("sets") / TASK_SETS))
+        return F.pmod(F.xxhash64(F.lit(salt), "set"), F.col("parts")).cast("int")
 
     whole = F.pmod(F.xxhash64("component"), F.lit(tasks)).cast("string")
-    small = members.where(F.col("sets") <= TASK_SETS).withColumn("task", whole).withColumn("asks", F.lit(True))
-    found = stored(compared(small), "links")
-    large = members.where(F.col("sets") > TASK_SETS)
+    small = texts.where("parts <= 1").withColumn("task", whole).withColumn("asks", F.lit(True))
+    found = stored(_compare(small, words, percent), "links")
+    large = texts.where("parts > 1")
     if large.isEmpty():
         return connected_components(found)
-    # Most of a large group is connected after comparing it in parts, twice with other parts.
+    # Most links of a large group show when it is compared in parts, twice with other parts.
     for salt in (1, 2):
         mixed = large.withColumn("task", F.concat_ws("/", "component", part(salt))).withColumn("asks", F.lit(True))
-        found = stored(found.union(compared(mixed)), "links")
+        found = stored(found.union(_compare(mixed, words, percent)), "links")
     # What is still apart from the largest connected part of its group is compared with all of the group.
     known = connected_components(found).select(F.col("id").alias("set"), F.col("component").alias("label"))
-    named = large.join(known, "set", "left").withColumn("label", F.coalesce("label", "set"))
+    named = large.drop("text").join(known, "set", "left").withColumn("label", F.coalesce("label", "set"))
     counted = named.groupBy("component", "label").count()
     main = counted.groupBy("component").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    apart = named.join(main, "component").withColumn("apart", F.col("label") != F.col("main"))
-    apart = stored(apart.select("component", "set", "id", "sets", "apart"), "apart")
-    blocks = apart.where("apart").select("component", part(3).alias("block")).distinct()
-    asking = apart.where("apart").select("*", part(3).alias("block"), F.lit(True).alias("asks"))
-    every = F.explode(F.sequence(F.lit(0), F.ceil(F.col("sets") / TASK_SETS).cast("int") - 1))
-    asking = asking.withColumn("against", every)
-    asked = apart.join(blocks, "component").select("*", F.lit(False).alias("asks"), part(4).alias("against"))
-    rest = asking.unionByName(asked).withColumn("task", F.concat_ws("/", "component", "block", "against"))
-    return connected_components(stored(found.union(compared(rest)), "links"))
+    apart = named.join(main, "component").where("label <> main").select("component", "set", "parts")
+    apart = stored(apart.distinct(), "apart")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
+    asking = apart.join(large.select("set", "text"), "set").select("*", part(3).alias("block"), F.lit(True).alias("asks"))
+    blocks = apart.select("component", part(3).alias("block")).distinct()
+    asked = large.join(blocks, "component").select("*", F.lit(False).alias("asks"), part(4).alias("against"))
+    rest = asking.withColumn("against", every).unionByName(asked)
+    rest = rest.withColumn("task", F.concat_ws("/", "component", "block", "against"))
+    return connected_components(stored(found.union(_compare(rest, words, percent)), "links"))
 
 
 def ngram_components(
