@@ -43,7 +43,7 @@ SPARE = 1.4
 SLOTS = 1 << 22
 SLOT_SHIFT = np.uint64(42)
 #: About how many n-grams the sets have that are compared at once.
-TASK_NGRAMS = 1_000_000
+TASK_NGRAMS = 3_000_000
 
 
 def most_different(a: int, b: int, percent: int) -> int:
