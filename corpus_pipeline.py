@@ -21,7 +21,9 @@ from sparkmeans.llm.storage import stored
 from sparkmeans.llm.toxicity import fit_to_labels, score_toxicity
 from sparkmeans.sources.tables import read_table
 
-KEY = F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text_key")
+
+def with_text_key(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of texts that share most of their 5-word shingles."""
-    keyed = docs.select("*", KEY)
+    keyed = with_text_key(docs)
     found = ngram_components(keyed, doc_id="_text_key")
     copies = found.where("component_id <> _text_key").select("_text_key").distinct()
     return keyed.join(copies, "_text_key", "left_anti").select(docs.columns)
@@ -45,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    keyed = docs.select("*", KEY)
+    keyed = with_text_key(docs)
     found = benchmark_passages(keyed, read_table(spark, tables_dir, "benchmark"), doc_id="_text_key")
     return keyed.join(found.select("_text_key").distinct(), "_text_key", "left_anti").select(docs.columns)
 
