@@ -100,8 +100,10 @@ def nearest_sql(features: str, centroids: Sequence[Sequence[float]], spelled: bo
     """SQL text of struct<distance double, cluster_id int> of the nearest centroid, or null.
 
     ``spelled`` forces the spelled-out (True) or higher-order (False) form;
-    by default the model's size decides.
+    by default the model's size decides. In both forms a point with more or
+    fewer coordinates than the centroids has no nearest one.
     """
+    fits = f"size({features}) = {len(centroids[0]) if len(centroids) else 0}"
     if _spell(centroids, spelled):
         cands = []
         for j, c in enumerate(centroids):
@@ -109,11 +111,11 @@ def nearest_sql(features: str, centroids: Sequence[Sequence[float]], spelled: bo
             cands.append(
                 f"CASE WHEN {dist} < {_INF} THEN named_struct('distance', {dist}, 'cluster_id', {j}) END"
             )
-        return "array_min(array(" + ", ".join(cands) + "))"
+        return f"CASE WHEN {fits} THEN array_min(array(" + ", ".join(cands) + ")) END"
     dists = distances_sql(features, centroids, False)
     return (
-        f"array_min(transform({dists}, (x, j) -> "
-        f"CASE WHEN x < {_INF} THEN named_struct('distance', x, 'cluster_id', j) END))"
+        f"CASE WHEN {fits} THEN array_min(transform({dists}, (x, j) -> "
+        f"CASE WHEN x < {_INF} THEN named_struct('distance', x, 'cluster_id', j) END)) END"
     )
 
 

@@ -189,10 +189,11 @@ def run_group(spark: SparkSession, root: str, group: list, folder: str) -> list[
     """
     first = group[0]
     pts, names, raw = _points(spark, root, first["source"], first["feature_columns"], first["label_column"])
-    dims = pts.select(F.max(F.size(FEATURES))).first()[0]
+    shortest, dims = pts.select(F.min(F.size(FEATURES)), F.max(F.size(FEATURES))).first()
     if dims is None:
         raise ValueError(f"runs {[g['run_id'] for g in group]}: the source has no usable rows")
-    pts = pts.where(F.size(FEATURES) == dims)
+    if shortest != dims:
+        raise ValueError(f"{first['source']}: feature vectors have from {shortest} to {dims} values, not one length")
     starts = [_start(spark, root, g, pts, names, raw, dims) for g in group]
     partitions = max(g["partitions_number"] for g in group)
     models = km.lloyd_many(pts, starts, [g["iterations"] for g in group], num_partitions=partitions, trace=True)

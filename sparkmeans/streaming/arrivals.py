@@ -80,6 +80,11 @@ def delay_seconds() -> F.Column:
     return F.floor(micros_between("event_time", "arrival_time") / F.lit(1_000_000)).cast("long")
 
 
+def is_late() -> F.Column:
+    """More than the limit between observation and arrival, to the microsecond."""
+    return micros_between("event_time", "arrival_time") > F.lit(LATE_LIMIT_SECONDS * 1_000_000)
+
+
 def run_hourly_counts(spark: SparkSession, tables: ArrivalTables) -> CurrentTable:
     """Stage two: points per (hour of event_time, cluster), late points to a side table.
 
@@ -89,13 +94,13 @@ def run_hourly_counts(spark: SparkSession, tables: ArrivalTables) -> CurrentTabl
     state is dropped once the watermark passes the window's end.
     """
     scored = scored_stream(spark, tables).withColumn("delay_seconds", delay_seconds())
-    late = scored.where(F.col("delay_seconds") > LATE_LIMIT_SECONDS).select(
+    late = scored.where(is_late()).select(
         "arrival_id", "sensor", "event_time", "arrival_time", "delay_seconds"
     )
     run_to_end(late.writeStream.format("parquet").option("path", tables.late), tables.checkpoint("late"))
 
     counts_table = CurrentTable(spark, f"{tables.folder}/hourly", ["window_start", "cluster"], "n")
-    on_time = scored.where(F.col("delay_seconds") <= LATE_LIMIT_SECONDS)
+    on_time = scored.where(~is_late())
     on_time = on_time.withColumn("event_instant", utc_instant(on_time, "event_time")).withWatermark("event_instant", "2 hours")
     counts = on_time.groupBy(F.window("event_instant", "1 hour").alias("w"), "cluster").agg(F.count(F.lit(1)).alias("n"))
     rows = counts.select(F.col("w.start").cast("timestamp").alias("window_start"), "cluster", "n")

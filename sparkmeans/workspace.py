@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     folder so that ``DataFrame.checkpoint`` writes there too.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = f"{warehouse.rstrip('/')}/_sparkmeans_checkpoints"

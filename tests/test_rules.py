@@ -199,3 +199,22 @@ def test_monthly_distance_drift_by_hand(spark):
     assert abs(jan["relative_mean"] - (7.0 / 3.0) / overall) < 1e-12
     assert abs(feb["relative_mean"] - 2.0 / overall) < 1e-12
     assert none["mean_distance"] == 4.0 and abs(none["relative_mean"] - 4.0 / overall) < 1e-12
+
+
+def test_vectors_of_another_length_have_no_nearest_centroid_in_either_form(spark):
+    from sparkmeans.functions.distance import nearest
+
+    points = spark.sql("SELECT explode(array(array(1F), array(1F, 2F), array(1F, 2F, 3F))) AS features")
+    for spelled in (True, False):
+        found = points.select(nearest("features", [[1.0, 2.0], [5.0, 5.0]], spelled).alias("n")).collect()
+        assert [r["n"] and r["n"]["cluster_id"] for r in found] == [None, 0, None]
+
+
+def test_a_delay_just_over_two_hours_is_late(spark):
+    from sparkmeans.streaming.arrivals import is_late
+
+    rows = spark.sql(
+        "SELECT TIMESTAMP'2024-06-01 00:00:00' AS event_time, explode(array("
+        "TIMESTAMP'2024-06-01 02:00:00', TIMESTAMP'2024-06-01 02:00:00.5')) AS arrival_time"
+    )
+    assert [r[0] for r in rows.select(is_late()).collect()] == [False, True]

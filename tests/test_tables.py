@@ -64,7 +64,7 @@ def test_hourly_counts_equal_batch_counts(spark, sf001):
     firsts = arrivals.stream_score_arrivals(spark, sf001).join(
         arrivals.stream_dedupe_arrivals(spark, sf001).select("arrival_id", "arrival_time"), "arrival_id"
     )
-    on_time = firsts.where(F.expr("timestampdiff(SECOND, event_time, arrival_time) <= 7200"))
+    on_time = firsts.where(F.expr("timestampdiff(MICROSECOND, event_time, arrival_time) <= 7200000000"))
     want = on_time.groupBy(F.date_trunc("hour", "event_time").alias("h"), "cluster").count()
     assert rows_of(got.select(F.col("window_start").cast("timestamp_ntz"), "cluster", "n")) == rows_of(want)
 
@@ -81,7 +81,13 @@ def test_stream_in_small_batches_equals_one_batch(spark, sf001, tmp_path):
     """Arrivals landing as many files, in several micro-batches, give the same first deliveries."""
     landing = str(tmp_path / "landing")
     rows = spark.read.parquet(f"{sf001}/point_arrivals.parquet")
-    rows.repartitionByRange(6, "arrival_time").sortWithinPartitions("arrival_time").write.parquet(landing)
+    # One file after the other, so that they land in order of arrival.
+    first, last = rows.agg(F.min("arrival_time"), F.max("arrival_time")).first()
+    cuts = [first + (last - first) * i / 6 for i in range(6)] + [None]
+    for low, high in zip(cuts, cuts[1:]):
+        some = rows.where(F.col("arrival_time") >= low)
+        some = some if high is None else some.where(F.col("arrival_time") < high)
+        some.coalesce(1).sortWithinPartitions("arrival_time").write.mode("append").parquet(landing)
     from sparkmeans.plans.common import stored_start_set
     from sparkmeans.streaming.common import folder_stream
 
