@@ -3,7 +3,8 @@
 Two zstandard dictionaries are made of labelled texts: one of ordinary text and
 one of what is typical of toxic text, the word parts that toxic texts hold much
 more often than ordinary ones. Each word of a text is a window that is
-compressed with either dictionary; how much shorter the second one makes it, and
+compressed with either dictionary, and a longer run of characters, as in scripts
+written without spaces, is several windows; how much shorter the second one makes it, and
 what is left of it, is the evidence. How much a difference counts, and from
 which sum on a text is toxic, is calibrated on texts that the dictionaries at
 hand were not made of.
@@ -12,6 +13,7 @@ hand were not made of.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,7 +35,8 @@ PART, TYPICAL = 5, 4.0
 #: What every window stands behind, and both dictionaries end with. Without it, a window of one
 #: word would be stored as it is.
 LEAD = b"the quick brown fox jumps over the lazy dog 0123456789"
-LONGEST = 64
+#: Successive windows of a word: at most 64 bytes each, cut between characters where there are any.
+WINDOW = re.compile(rb"(?s:.{1,64}(?![\x80-\xBF])|.{1,64})")
 CELLS = 10 * 256
 
 
@@ -76,7 +79,6 @@ class Windows:
     def cells(self, words: list[bytes]) -> np.ndarray:
         if not words:
             return np.zeros(0, np.int64)
-        words = [w[:LONGEST] for w in words]
         ordinary, toxic = (self._lengths(c, words) - e for c, e in zip(self.coders, self.empty, strict=True))
         length = np.minimum(np.fromiter(map(len, words), np.int64, len(words)), 15)
         return (np.clip(ordinary - toxic, -1, 8) + 1) * 256 + np.clip(toxic, 0, 15) * 16 + length
@@ -94,7 +96,7 @@ class Model:
 
 
 def _parts(word: bytes) -> list[bytes]:
-    word = b" " + word[:LONGEST] + b" "
+    word = b" " + word + b" "
     return [word[i : i + PART] for i in range(len(word) - PART + 1)]
 
 
@@ -112,7 +114,7 @@ def _typical_text(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> byte
         for word in set(text):
             hits = [i for i, part in enumerate(_parts(word)) if part in typical]
             if hits:
-                pieces[(b" " + word[:LONGEST] + b" ")[hits[0] : hits[-1] + PART]] += 1
+                pieces[(b" " + word + b" ")[hits[0] : hits[-1] + PART]] += 1
     return b"".join(piece for piece, _ in reversed(pieces.most_common(1500)))
 
 
@@ -125,7 +127,7 @@ def _shares(windows: Windows, texts: list[list[bytes]]) -> list[np.ndarray]:
 
 def fit(texts: list[str], toxic: list[bool]) -> Model | None:
     """A model of labelled texts, or None if one of the kinds is missing."""
-    split = [(t or "").lower().encode().split() for t in texts]
+    split = [[w for word in (t or "").lower().encode().split() for w in WINDOW.findall(word)] for t in texts]
     kinds = [[t for t, y in zip(split, toxic, strict=True) if y == kind and t] for kind in (False, True)]
     if min(map(len, kinds)) < 2:
         return None
@@ -170,8 +172,10 @@ def score_toxicity(docs: DataFrame, model: Model | None, text: str = "text") ->
             words = pc.ascii_split_whitespace(batch.column(at).cast(pa.binary()).cast(pa.string()))
             coded = words.flatten().dictionary_encode()
             distinct = coded.dictionary.cast(pa.binary()).to_pylist()
-            evidence = np.append(model.evidence[windows.cells(distinct)], 0.0)
-            evidence[:-1][[not w for w in distinct]] = 0.0
+            pieces = [WINDOW.findall(w) for w in distinct]
+            of_word = np.repeat(np.arange(len(distinct)), np.fromiter(map(len, pieces), np.int64, len(pieces)))
+            of_piece = model.evidence[windows.cells([p for found in pieces for p in found])]
+            evidence = np.bincount(of_word, of_piece, minlength=len(distinct))
             sums = np.concatenate([[0.0], np.cumsum(evidence[coded.indices.to_numpy()])])
             counts = pc.list_value_length(words).to_numpy()
             ends = np.concatenate([[0], np.cumsum(counts)])

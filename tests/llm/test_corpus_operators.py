@@ -115,6 +115,22 @@ def test_toxicity_on_texts_that_were_not_learnt(spark):
     assert toxicity.fit(["a"], [True]) is None
 
 
+def test_toxicity_reads_all_of_a_text_without_spaces(spark):
+    # Invented strings of Japanese letters with a made-up insult, always after the first 300 bytes.
+    draw = np.random.default_rng(2)
+    kana = [chr(c) for c in range(0x3042, 0x3082)]
+    texts, toxic = [], [i % 3 == 0 for i in range(300)]
+    for bad in toxic:
+        text = draw.choice(kana, 300).tolist()
+        for at in (110, 170, 230, 290) if bad else ():
+            text[at : at + 8] = "罵倒愚鈍馬鹿野郎"
+        texts.append("".join(text))
+    model = toxicity.fit(texts[:200], toxic[:200])
+    docs = spark.createDataFrame(list(enumerate(texts))[200:], DOCS)
+    scores = dict(plain(toxicity.score_toxicity(docs, model).select("doc_id", "toxicity")))
+    assert sum((scores[i] >= 0.5) == toxic[i] for i in range(200, 300)) >= 95
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
