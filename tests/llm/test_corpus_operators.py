@@ -95,6 +95,31 @@ def test_edited_benchmark_passages_are_found_and_other_texts_are_not(spark):
     assert plain(benchmark_passages(spark.createDataFrame(rows, DOCS), items)) == [(1, 7, 1, 0), (2, 7, 1, 2)]
 
 
+@pytest.mark.parametrize("length", [20, 59, 120])
+def test_nearly_all_copies_with_every_allowed_edit_are_found(spark, length):
+    draws = np.random.default_rng(length)
+    items = [[f"i{n}x{w}" for w in range(length)] for n in range(150)]
+    docs, expected = [], set()
+    for n, item in enumerate(items):
+        copy = list(item)
+        for kind in draws.integers(0, 3, length // 5) if n % 3 else [0] * (length // 5):
+            at = int(draws.integers(len(copy)))
+            copy[at : at + int(kind > 0)] = ["new"] * int(kind < 2)
+        docs.append((n, " ".join([*words(30), *copy, *words(30)])))
+        # The fewest edits from the item to any part of the text, by the plain recurrence.
+        text = np.array(docs[-1][1].split())
+        above = np.zeros(len(text) + 1, int)
+        for i, word in enumerate(item):
+            row = np.minimum(above + 1, np.append(i + 1, above[:-1] + (text != word)))
+            above = np.minimum.accumulate(row - np.arange(len(row))) + np.arange(len(row))
+        if above.min() <= length // 5:
+            expected.add((n, n))
+    table = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    found = {(r[0], r[1]) for r in benchmark_passages(spark.createDataFrame(docs, DOCS), table).collect()}
+    assert len(expected) == 150 and found <= expected
+    assert len(found) >= 0.97 * len(expected)
+
+
 def test_toxicity_on_texts_that_were_not_learnt(spark):
     # Invented filler with two made-up insults.
     draw = np.random.default_rng(1)
