@@ -98,24 +98,26 @@ def set_id(ngrams: np.ndarray) -> int:
 
 
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """Per text (id, n, set); and per task the counters (slot, n) that stand out, with a null set."""
+    """Per text (id, n, set, hash); and per task the counters (slot, n) that stand out, with a null set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["id", "n", "set", "slot"], np.zeros(SLOTS, np.int32)
+        names, counts = ["id", "n", "set", "slot", "hash"], np.zeros(SLOTS, np.int32)
         for batch in batches:
             sets = shingle_sets(batch.column(1), words)
             for ngrams in sets:
                 counts[(ngrams >> SLOT_SHIFT).astype(np.int64)] += 1
             ids = [set_id(s) if len(s) else None for s in sets]
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            columns = [batch.column(0), sizes, pa.array(ids, pa.int64()), pa.nulls(len(sets), pa.int64())]
+            columns = [batch.column(0), sizes, pa.array(ids, pa.int64()), pa.nulls(len(sets), pa.int64()), batch.column(2)]
             yield pa.RecordBatch.from_arrays(columns, names)
         mean = counts.mean()
         slots = np.flatnonzero(counts > 1 + mean + 5 * np.sqrt(mean))
         none = pa.nulls(len(slots), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, pa.array(counts[slots].astype(np.int64)), none, pa.array(slots)], names)
+        columns = [none, pa.array(counts[slots].astype(np.int64)), none, pa.array(slots), none]
+        yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(read, "id long, n long, set long, slot long")
+    hashed = docs.select("id", "text", F.xxhash64("text").alias("hash"))
+    return hashed.mapInArrow(read, "id long, n long, set long, slot long, hash long")
 
 
 def _costs(summaries: DataFrame) -> np.ndarray:
@@ -213,12 +215,15 @@ def similar_sets(docs: DataFrame, summaries: DataFrame, words: int, percent: int
     near = keys.select(F.when(F.col("other").isNull(), F.col("leader")).otherwise(F.col("other")).alias("a"), F.col("set").alias("b"))
     groups = connected_components(near)
 
-    chosen = summaries.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    # Ids may be null or shared by different texts, so a text is fetched by its hash, too.
+    one = F.min(F.struct("id", "hash")).alias("one")
+    chosen = summaries.where("set is not null").groupBy("set").agg(one, F.first("n").alias("n")).select("set", "n", "one.*")
     members = groups.withColumnRenamed("id", "set").join(chosen, "set")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / TASK_NGRAMS).alias("parts"))
     members = stored(members.join(sizes, "component"), "members")
     tasks = int((members.agg(F.sum("n")).first()[0] or 0) // TASK_NGRAMS) + 1
-    texts = members.join(docs.select(F.col("id").alias("doc"), "text"), F.col("id").eqNullSafe(F.col("doc")))
+    hashed = docs.select(F.col("id").alias("doc"), "text", F.xxhash64("text").alias("doc_hash"))
+    texts = members.join(hashed, F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("doc_hash")))
     texts = stored(texts.select("component", "set", "parts", "text"), "candidates")
 
     def part(salt: int) -> F.Column:

@@ -77,6 +77,15 @@ def test_ngram_components_equal_those_of_all_pairs(spark):
     assert plain(ngram_components(spark.createDataFrame(rows, DOCS))) == sorted(expected, key=str)
 
 
+def test_ngram_components_of_texts_that_share_an_id_or_have_none(spark):
+    rows = [(i, " ".join(words(40, n * 100))) for n, i in enumerate([5] * 12 + [None] * 12)]
+    rows += [(100 + n, text + " more") for n, (_, text) in enumerate(rows)]
+    found = {r["doc_id"]: r["component_id"] for r in ngram_components(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[100 + n] for n in range(12)] == [5] * 12
+    without = ngram_components(spark.createDataFrame(rows, DOCS)).where("doc_id is null").collect()
+    assert sorted(r["component_id"] for r in without) == list(range(112, 124))
+
+
 def test_bpe_equals_the_tokenizer_and_decodes_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
