@@ -72,8 +72,8 @@ def _pick(values: list[str], digest: Column, at: int) -> Column:
     return F.get(F.array(*map(F.lit, values)), _draw(digest, F.lit(at), len(values)))
 
 
-def _surrogate(kind: Column, identity: Column, digest: Column) -> Column:
-    """Another identity of the same kind."""
+def _surrogate(kind: Column, identity: Column, digest: Column, attempt: Column) -> Column:
+    """Another identity of the same kind. Surnames get longer with every attempt, so they don't run out."""
 
     def other(c: Column, i: Column) -> Column:
         def draw(text: str) -> Column:
@@ -92,8 +92,13 @@ def _surrogate(kind: Column, identity: Column, digest: Column) -> Column:
     changed = F.left(identity, F.length(identity) - F.length(kept))
     letters = F.transform(F.split(changed, ""), other)
     octets = F.concat_ws(".", *[(_draw(digest, F.lit(i), 254) + 1).cast("string") for i in range(4)])
-    name = F.when(_script(identity) == "cyrillic", F.concat(*[_pick(SYLLABLES["cyrillic"], digest, i) for i in range(4)]))
-    name = name.otherwise(F.concat(*[_pick(SYLLABLES["latin"], digest, i) for i in range(4)]))
+
+    def surname(script: str) -> Column:
+        syllables = F.array(*map(F.lit, SYLLABLES[script]))
+        drawn = F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.get(syllables, _draw(digest, i, len(SYLLABLES[script]))))
+        return F.array_join(drawn, "")
+
+    name = F.when(_script(identity) == "cyrillic", surname("cyrillic")).otherwise(surname("latin"))
     return F.when(kind == "address", octets).when(kind == "name", name).otherwise(F.concat(F.array_join(letters, ""), kept))
 
 
@@ -130,7 +135,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     table = known.select("kind", "identity").distinct().withColumn("attempt", F.lit(0))
     shared = Window.partitionBy("kind", "other").orderBy("attempt", "identity")
     for _ in range(100):
-        drawn = table.withColumn("other", _surrogate(F.col("kind"), F.col("identity"), digest))
+        drawn = table.withColumn("other", _surrogate(F.col("kind"), F.col("identity"), digest, F.col("attempt")))
         checked = drawn.join(real, ["kind", "other"], "left").withColumn("nth", F.row_number().over(shared))
         again = F.col("taken").isNotNull() | (F.col("nth") > 1)
         table = stored(checked.select("kind", "identity", "attempt", "other", again.alias("again")), "surrogates")

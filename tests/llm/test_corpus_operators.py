@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sparkmeans.llm import byte_bpe, toxicity
+from sparkmeans.llm import byte_bpe, surrogates, toxicity
 from sparkmeans.llm.chat_format import rotate_perspectives
 from sparkmeans.llm.decontaminate import benchmark_passages
 from sparkmeans.llm.exact_dedup import exact_duplicates
@@ -229,6 +229,14 @@ def test_surrogates_keep_identity_form_and_distinctness(spark):
     assert found[901] is None and found[902] == ""
 
 
+def test_surnames_do_not_run_out(spark, monkeypatch):
+    # Invented people, more than there are names of four syllables.
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "den"])
+    people = [(f"Mr {a}{b}son",) for a in "BCDFGH" for b in ["al", "er", "il", "on", "ur"]]
+    found = surrogates.surrogate_table(spark.createDataFrame(people, "value string"), "key").collect()
+    assert len({r["surrogate"] for r in found}) == len(people)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
