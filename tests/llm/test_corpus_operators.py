@@ -14,7 +14,7 @@ from sparkmeans.llm import byte_bpe, surrogates, toxicity
 from sparkmeans.llm.chat_format import rotate_perspectives
 from sparkmeans.llm.decontaminate import benchmark_passages
 from sparkmeans.llm.exact_dedup import exact_duplicates
-from sparkmeans.llm.licenses import license_files
+from sparkmeans.llm.licenses import full_texts, license_files
 from sparkmeans.llm.ngram_join import ngram_components
 from sparkmeans.llm.separator_scan import scan_separators, token_file_blocks
 from sparkmeans.llm.surrogates import replace_personal_data
@@ -214,6 +214,19 @@ def test_files_inherit_the_nearest_folders_licence(spark):
     assert (found["a/y.py"], found["a/b/z.py"], found[None]) == (("MIT", ""), ("MIT", None), ("MIT", ""))
 
 
+def test_full_licence_texts_and_wrapped_notices_are_recognized(spark):
+    # The copyright lines and the code are invented.
+    texts = dict(reversed(full_texts()))
+    files = [(f"{name}/COPYING", "Copyright (c) 2020 Ann Berg\n\n" + text.replace("\n", "\r\n")) for name, text in texts.items()]
+    files += [(f"{name}/sub/x.py", "code") for name in texts]
+    header = "\n".join(" * " + line for line in texts["MIT"].splitlines())
+    files += [("mit.c", f"/*\n * Sums.\n *\n{header}\n */\nint a;"), ("gpl.py", "\n".join("# " + t for t in dict(full_texts())["GPL-3.0"].splitlines()))]
+    files += [("wrapped.txt", "Sums.\n\nThis work is licensed under the GNU\nGeneral Public License, version 3.\n\nMore.")]
+    found = {r["path"]: r["licence"] for r in license_files(spark.createDataFrame(files, "path string, text string")).collect()}
+    expected = {f"{name}/{file}": name for name in texts for file in ("COPYING", "sub/x.py")}
+    assert found == expected | {"mit.c": "MIT", "gpl.py": "GPL-3.0", "wrapped.txt": "GPL-3.0"}
+
+
 def test_surrogates_keep_identity_form_and_distinctness(spark):
     # Invented people and numbers.
     rows = [(i, f"mail p{i}@example.com or P{i}@example.com, 10.0.{i}.1 end") for i in range(200)]
