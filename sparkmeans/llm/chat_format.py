@@ -16,8 +16,8 @@ from sparkmeans.sources.tables import read_table
 ASSISTANT, USER, SYSTEM, END = "<|assistant|>", "<|user|>", "<|system|>", "<|end|>\n"
 
 
-def _segments(turn: Column, view: Column) -> Column:
-    """(text, train) of a turn's head and body, seen by ``view``."""
+def _segments(turn: Column, view: Column, learn: bool) -> Column:
+    """(text, train) of a turn's head and body, seen by ``view``, who learns from own words if ``learn``."""
     own = turn["speaker"] == view
     head = (
         F.when(own, F.lit(ASSISTANT))
@@ -26,7 +26,7 @@ def _segments(turn: Column, view: Column) -> Column:
     )
     return F.array(
         F.struct(head.alias("text"), F.lit(False).alias("train")),
-        F.struct(F.concat(turn["said"], F.lit(END)).alias("text"), own.alias("train")),
+        F.struct(F.concat(turn["said"], F.lit(END)).alias("text"), (own & F.lit(learn)).alias("train")),
     )
 
 
@@ -37,6 +37,7 @@ def rotate_perspectives(
     role: str = "role",
     text: str = "text",
     part_turns: int = 256,
+    context_turns: int = 16,
 ) -> DataFrame:
     """One row per conversation part and participant: the dialogue as that participant's training text.
 
@@ -45,7 +46,10 @@ def rotate_perspectives(
     chars add up to the dialogue's length. A part holds turns number part * part_turns up to the
     next part's, and a part with more rows than that (repeated numbers, null ids) goes on in
     further pieces, so that no dialogue outgrows memory and no turn is left out. Everyone who
-    speaks in a piece has a view of it; ``system`` turns are shown to all and have none.
+    speaks in a conversation has a view of each of its pieces; ``system`` turns are shown to all
+    and have none. A piece begins with what was said before it: every different system turn, then
+    up to ``context_turns`` turns of others. Nobody learns from these again, and ``n_turns`` leaves
+    them out.
 
     Rows of one turn number follow in order of role and text, repeated rows each. A null role
     speaks as ``unknown``, a null text says nothing, null turns come first and null ids form one
@@ -68,9 +72,31 @@ def rotate_perspectives(
     dialogues = pieces.groupBy("_conversation", "part", "piece").agg(
         F.sort_array(F.collect_list(F.struct("number", "speaker", "said"))).alias("turns")
     )
-    speakers = F.array_remove(F.array_distinct(F.transform("turns", lambda t: t["speaker"])), "system")
-    views = dialogues.withColumn("assistant", F.explode(speakers))
-    rendered = F.flatten(F.transform("turns", lambda t: _segments(t, F.col("assistant"))))
+    key = ["_conversation", "part", "piece"]
+    spoken = F.filter("turns", lambda t: t["speaker"] != "system")
+    outline = dialogues.select(
+        *key,
+        F.array_distinct(F.transform(spoken, lambda t: t["speaker"])).alias("speakers"),
+        F.transform(F.filter("turns", lambda t: t["speaker"] == "system"), lambda t: t["said"]).alias("system"),
+        F.slice(spoken, F.greatest(F.size(spoken) - context_turns + 1, F.lit(1)), F.lit(context_turns)).alias("last"),
+    )
+    whole = Window.partitionBy("_conversation")
+    before = whole.orderBy("part", "piece")
+    earlier = F.array_distinct(F.flatten(F.collect_list("system").over(before.rowsBetween(Window.unboundedPreceding, -1))))
+    recent = F.flatten(F.collect_list("last").over(before.rowsBetween(-context_turns, -1)))
+    context = outline.select(
+        *[F.col(c).alias(f"{c}_of") for c in key],
+        F.array_distinct(F.flatten(F.collect_list("speakers").over(whole))).alias("participants"),
+        F.transform(earlier, lambda t: F.struct(F.lit(0).alias("number"), F.lit("system").alias("speaker"), t.alias("said"))).alias("earlier"),
+        recent.alias("recent"),
+    )
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"{c}_of"))
+    views = dialogues.join(context, same).withColumn("assistant", F.explode("participants"))
+    recent = F.slice("recent", F.greatest(F.size("recent") - context_turns + 1, F.lit(1)), F.lit(context_turns))
+    repeated = F.transform(F.concat("earlier", recent), lambda t: _segments(t, F.col("assistant"), False))
+    rendered = F.flatten(F.concat(repeated, F.transform("turns", lambda t: _segments(t, F.col("assistant"), True))))
     return views.withColumn("segments", rendered).select(
         F.col("_conversation").alias(conversation),
         "part",

@@ -196,6 +196,20 @@ def test_every_speaker_has_a_view_with_its_own_words_unmasked(spark):
     assert learnt == {(1, "ann"): "hi < |end|>" + end, (1, "bob"): ("yo" + end) * 2, (None, "unknown"): "x" + end}
 
 
+def test_later_pieces_show_all_participants_what_came_before(spark):
+    # Invented turns: cat speaks only once, at the start.
+    turns = [(1, 0, "system", "rules"), (1, 1, "cat", "t1")] + [(1, n, ["ann", "bob"][n % 2], f"t{n}") for n in range(2, 10)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = {(r["part"], r["assistant"]): r for r in rotate_perspectives(table, part_turns=4, context_turns=2).collect()}
+    assert set(rows) == {(part, who) for part in range(3) for who in ("ann", "bob", "cat")}
+    seen = rows[2, "ann"]
+    end = "<|end|>\n"
+    before = f"<|system|>rules{end}<|assistant|>t6{end}<|user|>bob: t7{end}"
+    assert seen["dialogue"] == f"{before}<|assistant|>t8{end}<|user|>bob: t9{end}"
+    assert sum(m["chars"] for m in seen["mask"] if m["train"]) == len("t8" + end)
+    assert not any(m["train"] for m in rows[2, "cat"]["mask"]) and seen["n_turns"] == 2
+
+
 @pytest.mark.parametrize("size", [2, 6, 64])
 def test_separators_are_found_wherever_blocks_end(spark, tmp_path, size):
     documents = [[1, 2, 3], [], [4], list(range(10, 40)), [5, 6]]
