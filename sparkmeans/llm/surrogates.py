@@ -73,7 +73,7 @@ def _pick(values: list[str], digest: Column, at: int) -> Column:
 
 
 def _surrogate(kind: Column, identity: Column, digest: Column, attempt: Column) -> Column:
-    """Another identity of the same kind. Surnames get longer with every attempt, so they don't run out."""
+    """Another identity of the same kind. Names get longer with every attempt, so they don't run out."""
 
     def other(c: Column, i: Column) -> Column:
         def draw(text: str) -> Column:
@@ -93,17 +93,27 @@ def _surrogate(kind: Column, identity: Column, digest: Column, attempt: Column)
     letters = F.transform(F.split(changed, ""), other)
     octets = F.concat_ws(".", *[(_draw(digest, F.lit(i), 254) + 1).cast("string") for i in range(4)])
 
-    def surname(script: str) -> Column:
-        syllables = F.array(*map(F.lit, SYLLABLES[script]))
-        drawn = F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.get(syllables, _draw(digest, i, len(SYLLABLES[script]))))
-        return F.array_join(drawn, "")
+    def syllables(script: str, n: Column) -> Column:
+        known = F.array(*map(F.lit, SYLLABLES[script]))
+        places = F.slice(F.sequence(F.lit(0), n), F.lit(1), n)
+        return F.array_join(F.transform(places, lambda i: F.get(known, _draw(digest, i, len(SYLLABLES[script])))), "")
 
-    name = F.when(_script(identity) == "cyrillic", surname("cyrillic")).otherwise(surname("latin"))
-    return F.when(kind == "address", octets).when(kind == "name", name).otherwise(F.concat(F.array_join(letters, ""), kept))
+    name = F.when(_script(identity) == "cyrillic", syllables("cyrillic", attempt + 4)).otherwise(syllables("latin", attempt + 4))
+    for (gender, script), names in GIVEN.items():
+        # Syllables go in front, as the end of a given name shows its gender.
+        given = F.concat(syllables(script, attempt), F.lower(_pick(names, digest, 63)))
+        name = F.when(kind == f"{gender} {script}", given).otherwise(name)
+    return F.when(kind == "address", octets).when((kind == "name") | kind.contains(" "), name).otherwise(F.concat(F.array_join(letters, ""), kept))
 
 
-def _spell(value: Column, kind: Column, surrogate: Column, digest: Column) -> Column:
-    """The surrogate in the form of ``value``: its punctuation, its capitals, its title and given name."""
+def _given_kind(value: Column, given: Column) -> Column:
+    """Gender and script of a given name, null without one: given names are told apart within them."""
+    male = value.rlike(f"^(?:{'|'.join(MALE_TITLES)})[. ]")
+    return F.when(given != "", F.concat_ws(" ", F.when(male, F.lit("male")).otherwise(F.lit("female")), _script(given)))
+
+
+def _spell(value: Column, kind: Column, surrogate: Column, given: Column) -> Column:
+    """The surrogate in the form of ``value``: its punctuation, its capitals, its title; ``given`` is null without a given name."""
     plain = F.regexp_replace(surrogate, r"[^+\p{L}\p{N}]", "")
 
     def put(c: Column, i: Column) -> Column:
@@ -112,12 +122,8 @@ def _spell(value: Column, kind: Column, surrogate: Column, digest: Column) -> Co
         return F.when(c.rlike(r"[^+\p{L}\p{N}]"), c).when(c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     formed = F.array_join(F.transform(F.split(value, ""), put), "")
-    male = value.rlike(f"^(?:{'|'.join(MALE_TITLES)})[. ]")
-    given = F.when(male & (_script(value) == "latin"), _pick(GIVEN["male", "latin"], digest, 9))
-    given = given.when(_script(value) == "latin", _pick(GIVEN["female", "latin"], digest, 9))
-    given = given.when(male, _pick(GIVEN["male", "cyrillic"], digest, 9)).otherwise(_pick(GIVEN["female", "cyrillic"], digest, 9))
     title = F.regexp_extract(value, r"^\S+ ", 0)
-    first = F.when(value.rlike(r"^\S+ \S+ \S+$"), F.concat(given, F.lit(" "))).otherwise(F.lit(""))
+    first = F.coalesce(F.concat(F.initcap(given), F.lit(" ")), F.lit(""))
     full = F.concat(title, first, F.initcap(surrogate))
     return F.when(kind == "name", full).when(kind == "address", surrogate).otherwise(formed)
 
@@ -129,10 +135,14 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     surrogate a real value of its kind.
     """
     kinds = values.distinct().withColumn("kind", _kind(F.col("value")))
-    known = stored(kinds.withColumn("identity", _identity(F.col("value"), F.col("kind"))), "entities")
-    real = known.select("kind", F.col("identity").alias("other")).distinct().withColumn("taken", F.lit(True))
+    given = F.when(F.col("kind") == "name", F.lower(F.regexp_extract("value", r"^\S+ (\S+) \S+$", 1)))
+    named = kinds.withColumn("identity", _identity(F.col("value"), F.col("kind"))).withColumn("given", given)
+    known = stored(named.withColumn("given_kind", _given_kind(F.col("value"), F.col("given"))), "entities")
+    givens = known.where("given_kind is not null").select(F.col("given_kind").alias("kind"), F.col("given").alias("identity"))
+    identities = known.select("kind", "identity").union(givens).distinct()
+    real = identities.select("kind", F.col("identity").alias("other")).withColumn("taken", F.lit(True))
     digest = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "identity", F.col("attempt").cast("string")), 512)
-    table = known.select("kind", "identity").distinct().withColumn("attempt", F.lit(0))
+    table = identities.withColumn("attempt", F.lit(0))
     shared = Window.partitionBy("kind", "other").orderBy("attempt", "identity")
     for _ in range(100):
         drawn = table.withColumn("other", _surrogate(F.col("kind"), F.col("identity"), digest, F.col("attempt")))
@@ -144,9 +154,9 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         table = table.select("kind", "identity", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
     else:
         raise ValueError("there are more values of a kind than surrogates for them")
-    given = F.sha2(F.concat_ws("\n", F.lit(key), F.lower("value")), 512)
-    spelt = _spell(F.col("value"), F.col("kind"), F.col("other"), given)
-    return known.join(table, ["kind", "identity"]).select("value", "kind", spelt.alias("surrogate"))
+    first = table.select(F.col("kind").alias("given_kind"), F.col("identity").alias("given"), F.col("other").alias("other_given"))
+    spelt = _spell(F.col("value"), F.col("kind"), F.col("other"), F.col("other_given"))
+    return known.join(table, ["kind", "identity"]).join(first, ["given_kind", "given"], "left").select("value", "kind", spelt.alias("surrogate"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -264,6 +264,18 @@ def test_surnames_do_not_run_out(spark, monkeypatch):
     assert len({r["surrogate"] for r in found}) == len(people)
 
 
+def test_given_names_are_identities_of_their_own(spark):
+    # Invented people, more than there are given names to choose from.
+    people = [f"Mr {a}{b} Smith" for a in "BCDFG" for b in ["al", "er", "il", "on", "ur"]]
+    people += ["Mrs Anna Berg", "Mrs. Anna Berg", "Ms Anna Smith", "Mr Smith"]
+    table = surrogates.surrogate_table(spark.createDataFrame([(p,) for p in people], "value string"), "key")
+    found = {r["value"]: r["surrogate"].split() for r in table.collect()}
+    assert len({tuple(found[p]) for p in people[:25]}) == 25
+    assert found["Mrs Anna Berg"][1:] == found["Mrs. Anna Berg"][1:]
+    assert found["Ms Anna Smith"][1] == found["Mrs Anna Berg"][1]
+    assert found["Mr Smith"] == ["Mr", found["Mr Bal Smith"][2]]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
