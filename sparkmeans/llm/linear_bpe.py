@@ -32,7 +32,8 @@ from sparkmeans.sources.tables import read_table
 
 # How texts are split before merging: contractions, letters, digits, other marks, white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_ANSWERS = 1_000_000
+# How many answers about words and about pairs of tokens a task remembers.
+KEPT_ANSWERS = 400_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -151,9 +152,31 @@ class PairEncoder:
         return [self.ranks[token] for token in found]
 
 
-@lru_cache(maxsize=2)
-def _encoder(ranks: bytes) -> PairEncoder:
-    return PairEncoder(parse_ranks(ranks))
+class TextEncoder:
+    """Encodes texts, each match of ``pattern`` by itself; words met before are looked up."""
+
+    def __init__(self, ranks: bytes, pattern: str):
+        self.coder, self.split = PairEncoder(parse_ranks(ranks)), regex.compile(pattern)
+        self.known: dict[str, list[int]] = {}
+
+    def encode(self, text: str) -> list[int]:
+        tokens: list[int] = []
+        for word in self.split.findall(text):
+            ids = self.known.get(word)
+            if ids is None:
+                ids = self.coder.encode(word.encode())
+                if len(self.known) >= KEPT_ANSWERS:
+                    self.known.clear()
+                if len(word) < 100:
+                    self.known[word] = ids
+            tokens += ids
+        return tokens
+
+
+@lru_cache(maxsize=1)
+def text_encoder(ranks: bytes, pattern: str = WORDS) -> TextEncoder:
+    """The encoder that the tasks of a Python worker share."""
+    return TextEncoder(ranks, pattern)
 
 
 def encode(docs: DataFrame, ranks: bytes, pattern: str = WORDS, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -167,20 +190,11 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = WORDS, text: str = "tex
     source = docs.select(F.col(doc_id), F.col(text).cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, split = _encoder(ranks), regex.compile(pattern)
-        known: dict[str, list[int]] = {}
+        coder = text_encoder(ranks, pattern)
         for batch in by_size(batches, 1):
             tokens, ends = [], [0]
             for value in batch.column(1):
-                for word in split.findall(value.as_py() or ""):
-                    ids = known.get(word)
-                    if ids is None:
-                        ids = coder.encode(word.encode())
-                        if len(known) >= KEPT_ANSWERS:
-                            known.clear()
-                        if len(word) < 100:
-                            known[word] = ids
-                    tokens += ids
+                tokens += coder.encode(value.as_py() or "")
                 ends.append(len(tokens))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(tokens, np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], [doc_id, "tokens"])

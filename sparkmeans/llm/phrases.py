@@ -7,7 +7,7 @@ the border turn out frequent, their neighbours may be too, so further passes
 count what now lies on the border, until none of it is frequent. The result is
 exact whatever the sample; a poor one costs passes.
 
-Which phrases are known so far travels to the tasks as a bit map of fixed size.
+Which phrases are known so far travels to the tasks as a packed bit map of fixed size.
 A phrase that meets a bit of another is merely counted for nothing.
 """
 
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,11 +131,12 @@ def _propose(docs: DataFrame) -> DataFrame:
 
 def _count(docs: DataFrame, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """(lang, phrase, size, code, n): all occurrences of the phrases that the bit maps ask for."""
-    maps = docs.sparkSession.sparkContext.broadcast((known, before))
+    packed = [zstandard.compress(bits.tobytes()) if bits is not None else None for bits in (known, before)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps = [np.frombuffer(zstandard.decompress(bits), np.uint8) if bits is not None else None for bits in packed]
         for batch in by_size(batches, 1, STEP):
-            for languages, words, size, codes, counts in _count_batch(batch, *maps.value):
+            for languages, words, size, codes, counts in _count_batch(batch, *maps):
                 phrases = pc.binary_join_element_wise(*words, SPACE) if words else pa.array([b""] * len(codes), pa.large_binary())
                 columns = [languages, phrases.cast(pa.string()), pa.array(np.full(len(codes), size, np.int32))]
                 found = pa.RecordBatch.from_arrays([*columns, pa.array(codes.view(np.int64)), pa.array(counts)], COUNTED)

@@ -27,15 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from sparkmeans.llm.batches import by_size
-from sparkmeans.llm.byte_bpe import read_tokenizer, vocabulary_bytes
+from sparkmeans.llm.linear_bpe import parse_ranks, read_ranks, text_encoder
 from sparkmeans.llm.storage import stored
 from sparkmeans.sources.tables import read_table
 
 # A pair with more than one in this many links is broadcast, so at most this many pairs are.
 COMMON_PAIRS = 100_000
+# How much text a task aligns together, in bytes.
+STEP = 2 << 20
 LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
 
 
@@ -81,19 +82,17 @@ def _starts(counts: np.ndarray) -> np.ndarray:
 class _Tools:
     """Both tokenizers, their pieces as bytes, and their ids as text with the mark that follows them."""
 
-    def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.no_truncation()
-        self.first.no_padding()
-        self.first.encode_special_tokens = True
+    def __init__(self, ranks: bytes, pieces: bytes):
+        self.first = text_encoder(ranks)
+        token_of = {rank: token for token, rank in parse_ranks(ranks).items()}
+        tokens = [token_of.get(i, b"") for i in range(max(token_of) + 1)]
         self.second = SentencePieceProcessor(model_proto=pieces)
         named = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         spelled = [
             bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("\u2581", " ").encode()
             for i, name in enumerate(named)
         ]
-        self.pieces = [pa.array(p, pa.large_binary()) for p in (vocabulary_bytes(byte_level), spelled)]
+        self.pieces = [pa.array(p, pa.large_binary()) for p in (tokens, spelled)]
         self.lengths = [pc.binary_length(p).to_numpy() for p in self.pieces]
         sizes = [len(p) for p in self.pieces]
         shown = [f"{i}{mark}" for size, marks in zip(sizes, (",|", ",;")) for i in range(size) for mark in marks]
@@ -101,9 +100,7 @@ class _Tools:
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer all ids end to end, and each text's number of them."""
-        found = self.first.encode_batch_fast([" " + t if t else "" for t in texts], add_special_tokens=False)
-        lists = [[f.ids for f in found], self.second.encode(texts, num_threads=1)]
-        del found
+        lists = [[self.first.encode(" " + t) if t else [] for t in texts], self.second.encode(texts, num_threads=1)]
         encoded = []
         for ids in lists:
             flat = pa.array(ids, pa.list_(pa.int32()))
@@ -125,8 +122,8 @@ class _Tools:
 
 
 @lru_cache(maxsize=1)
-def _tools(byte_level: str, pieces: bytes) -> _Tools:
-    return _Tools(byte_level, pieces)
+def _tools(ranks: bytes, pieces: bytes) -> _Tools:
+    return _Tools(ranks, pieces)
 
 
 def _overlaps(ends: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -161,10 +158,10 @@ def _show_groups(ids: list[np.ndarray], counts: list[np.ndarray], last: list[np.
     return [str(text[i : j - 1], "ascii") if j > i else "" for i, j in zip(ends, ends[1:])]
 
 
-def align(docs: DataFrame, byte_level: str, pieces: bytes, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def align(docs: DataFrame, ranks: bytes, pieces: bytes, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The groups and links between two tokenizers' tokens in each row of ``docs``.
 
-    ``byte_level`` is the content of a byte-level tokenizer's file and ``pieces`` that of a
+    ``ranks`` is the content of a byte-level tokenizer's file of ranks and ``pieces`` that of a
     sentence-piece model, which puts a space before each text; the other is given one as well.
     Strings of special tokens are plain text. Columns: doc_id; n_a, n_b, n_groups and n_links, the
     numbers of tokens, groups and links; groups, like ``a1,a2|b1;a3|b2,b3`` in ids; links, each
@@ -179,8 +176,8 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, text: str = "text", d
     schema = docs.sparkSession.createDataFrame([], counted).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tools = _tools(byte_level, pieces)
-        for batch in by_size(batches, 1):
+        tools = _tools(ranks, pieces)
+        for batch in by_size(batches, 1, STEP):
             texts = batch.column(1).fill_null("").to_pylist()
             encoded = tools.encode(texts)
             wanted = pa.array([" " + t if t else "" for t in texts], pa.large_string())
@@ -242,7 +239,7 @@ def with_pair_counts(aligned: DataFrame) -> DataFrame:
 def align_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How a byte-level and a sentence-piece tokenizer cut each document, and how usual its links are."""
     folder = os.environ["TOKENIZER_DIR"]
-    tokenizers = read_tokenizer(f"{folder}/byte_bpe_50k.json"), read_pieces(f"{folder}/piece_bpe_32k.model")
+    tokenizers = read_ranks(f"{folder}/byte_bpe_50k.tiktoken"), read_pieces(f"{folder}/piece_bpe_32k.model")
     aligned = align(read_table(spark, tables_dir, "documents"), *tokenizers)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     kept = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "links", digest)

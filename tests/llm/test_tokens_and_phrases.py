@@ -74,6 +74,8 @@ def test_linear_bpe_of_texts_and_back(spark, docs):
     expected = [(None if i == 3 else f"d{i}", merging.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(TEXTS)]
     assert sorted(map(repr, expected)) == sorted(repr((r[0], r[1], bytes(r[2]))) for r in rows)
     assert linear_bpe.decode(linear_bpe.encode(docs.limit(0), ranks), ranks).collect() == []
+    long = "ab" * 500_000 + " " * 2_000_000 + "end"
+    assert b"".join(merging.decode_single_token_bytes(i) for i in linear_bpe.text_encoder(ranks).encode(long)) == long.encode()
     odd = spark.createDataFrame([([1, None, -5, 10**6], "old"), (None, "old")], "tokens array<int>, decoded string")
     one = next(t for t, r in linear_bpe.parse_ranks(ranks).items() if r == 1)
     assert [bytes(r["decoded"]) for r in linear_bpe.decode(odd, ranks).collect()] == [one, b""]
@@ -94,10 +96,12 @@ def spans(pieces: list[bytes]) -> list[tuple[int, int]]:
 
 
 def test_alignment_equals_that_of_all_pairs_of_tokens(spark, docs):
-    tokenizers = read_tokenizer(folder("byte_bpe_50k.json")), token_alignment.read_pieces(folder("piece_bpe_32k.model"))
-    first, second = Tokenizer.from_str(tokenizers[0]), SentencePieceProcessor(model_proto=tokenizers[1])
+    tokenizers = linear_bpe.read_ranks(folder("byte_bpe_50k.tiktoken")), token_alignment.read_pieces(folder("piece_bpe_32k.model"))
+    # The same vocabulary in another library's format.
+    same = read_tokenizer(folder("byte_bpe_50k.json"))
+    first, second = Tokenizer.from_str(same), SentencePieceProcessor(model_proto=tokenizers[1])
     first.encode_special_tokens = True
-    bytes_of = vocabulary_bytes(tokenizers[0])
+    bytes_of = vocabulary_bytes(same)
 
     def spelled(i: int) -> bytes:
         piece = second.id_to_piece(i)
