@@ -7,14 +7,14 @@ the border turn out frequent, their neighbours may be too, so further passes
 count what now lies on the border, until none of it is frequent. The result is
 exact whatever the sample; a poor one costs passes.
 
-Which phrases are known so far travels to the tasks as a packed bit map of fixed size.
-A phrase that meets a bit of another is merely counted for nothing.
+These passes know phrases by 64-bit codes. Which are known so far travels to the tasks as a
+packed bit map of fixed size; a phrase that meets a bit of another is merely counted for nothing. A
+last pass spells out the frequent phrases and counts them by their words, so codes never decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,7 @@ BITS = 1 << 28
 # Share of the documents that proposes phrases, and how often a phrase must occur there.
 SAMPLE, SAMPLE_OCCURRENCES = 0.1, 2
 # What one step of a task counts together, in bytes of text.
-STEP = 8 << 20
-COUNTED = ["lang", "phrase", "size", "code", "n"]
+STEP = 4 << 20
 
 SPACE = pa.scalar(b" ", pa.large_binary())
 LOWER = np.arange(256, dtype=np.uint8)
@@ -72,10 +71,13 @@ def _is_known(bits: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _count_batch(batch: pa.RecordBatch, known: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple]:
-    """(languages, words, size, codes, counts) of the distinct phrases of each size to be counted; words are the
-    parts of each phrase. A phrase is counted if its beginning and its ending, each a word shorter, are
-    ``known``, but not if both were so ``before``. Single words are counted if nothing was."""
+def _count_batch(batch: pa.RecordBatch, known: np.ndarray | None, before: np.ndarray | None, spell: bool) -> Iterator[tuple]:
+    """(size, codes, counts, languages, words) of the distinct phrases of each size that are to be counted.
+
+    A phrase is counted if its beginning and its ending, each a word shorter, are ``known``, but not if both were
+    so ``before``. Single words are counted if nothing was. With ``spell`` only known phrases are, and their
+    languages and the parts that they consist of are given, besides the number of all words as size 0.
+    """
     languages = batch.column(0).dictionary_encode()
     words, piece, starts = _words(batch.column(1))
     if not len(words):
@@ -87,9 +89,19 @@ def _count_batch(batch: pa.RecordBatch, known: np.ndarray | None, before: np.nda
     seeds = np.array([xxhash.xxh3_64_intdigest(name) for name in languages.dictionary.to_pylist()], np.uint64)
     hashes = np.array([xxhash.xxh3_64_intdigest(name) for name in names.to_pylist()], np.uint64)
     word_codes = mix(hashes[own_name] ^ mix(seeds[own_language]))
-    if before is None:
-        yield languages.dictionary, [], 0, seeds, np.bincount(language, minlength=len(seeds))
-        yield languages.dictionary.take(pa.array(own_language)), [names.take(pa.array(own_name))], 1, word_codes, np.bincount(word)
+
+    def spelled(words: np.ndarray, size: int) -> tuple:
+        parts = [names.take(pa.array(own_name[word[words + i]])) for i in range(size)]
+        return languages.dictionary.take(pa.array(own_language[word[words]])), parts
+
+    if spell:
+        yield 0, seeds, np.bincount(language, minlength=len(seeds)), languages.dictionary, []
+        counts, example = np.bincount(word), np.empty(len(distinct), np.int64)
+        example[word] = np.arange(len(word))
+        kept = np.flatnonzero(_is_known(known, word_codes))
+        yield 1, word_codes[kept], counts[kept], *spelled(example[kept], 1)
+    elif before is None:
+        yield 1, word_codes, np.bincount(word), None, None
     # For every place the phrase that begins there: its number among the distinct ones, and whether it is known.
     phrase, codes = word, word_codes
     now = _is_known(known, codes)[phrase]
@@ -105,45 +117,54 @@ def _count_batch(batch: pa.RecordBatch, known: np.ndarray | None, before: np.nda
         last = word[at + size - 1]
         _, example, number, counts = np.unique(phrase[at] * len(distinct) + last, return_index=True, return_inverse=True, return_counts=True)
         codes = mix(codes[phrase[at[example]]] * np.uint64(BASE) + word_codes[last[example]])
-        fresh = np.flatnonzero(~then[at[example]])
-        place = at[example[fresh]]
-        parts = [names.take(pa.array(own_name[word[place + i]])) for i in range(size)]
-        yield languages.dictionary.take(pa.array(own_language[word[place]])), parts, size, codes[fresh], counts[fresh]
+        is_known = _is_known(known, codes)
+        kept = np.flatnonzero(is_known if spell else ~then[at[example]])
+        yield size, codes[kept], counts[kept], *(spelled(at[example[kept]], size) if spell else (None, None))
         phrase = np.zeros(len(now), np.int64)
         phrase[at] = number
-        now[at] = _is_known(known, codes)[number]
+        now[at] = is_known[number]
         if before is not None:
             then[at] &= _is_known(before, codes)[number]
 
 
-def _propose(docs: DataFrame) -> DataFrame:
-    """(code) of the phrases that occur often enough in these documents."""
+def _unpack(maps: list[bytes | None]) -> list[np.ndarray | None]:
+    return [np.frombuffer(zstandard.decompress(bits), np.uint8) if bits is not None else None for bits in maps]
+
+
+def _pack(bits: np.ndarray | None) -> bytes | None:
+    return zstandard.compress(bits.tobytes()) if bits is not None else None
+
+
+def _count(docs: DataFrame, known: np.ndarray | None, before: np.ndarray | None, at_least: int) -> DataFrame:
+    """(code, size) of the phrases that the bit maps ask for and that occur often enough."""
+    maps = [_pack(known), _pack(before)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = _unpack(maps)
         for batch in by_size(batches, 1, STEP):
-            for _, _, size, codes, counts in _count_batch(batch, None, None):
-                if 0 < size < LONGEST:
-                    yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "n"])
+            for size, codes, counts, _, _ in _count_batch(batch, *bits, spell=False):
+                sizes = pa.array(np.full(len(codes), size, np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), sizes, pa.array(counts)], ["code", "size", "n"])
 
-    counted = docs.mapInArrow(run, "code long, n long")
-    return counted.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= SAMPLE_OCCURRENCES).select("code")
+    counted = docs.mapInArrow(run, "code long, size int, n long")
+    return counted.groupBy("code", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least).select("code", "size")
 
 
-def _count(docs: DataFrame, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """(lang, phrase, size, code, n): all occurrences of the phrases that the bit maps ask for."""
-    packed = [zstandard.compress(bits.tobytes()) if bits is not None else None for bits in (known, before)]
+def _spell(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(lang, phrase, size, n): all occurrences of the phrases in the bit map, and as size 0 of all words."""
+    packed = [_pack(frequent)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps = [np.frombuffer(zstandard.decompress(bits), np.uint8) if bits is not None else None for bits in packed]
+        (bits,) = _unpack(packed)
         for batch in by_size(batches, 1, STEP):
-            for languages, words, size, codes, counts in _count_batch(batch, *maps):
+            for size, codes, counts, languages, words in _count_batch(batch, bits, None, spell=True):
                 phrases = pc.binary_join_element_wise(*words, SPACE) if words else pa.array([b""] * len(codes), pa.large_binary())
-                columns = [languages, phrases.cast(pa.string()), pa.array(np.full(len(codes), size, np.int32))]
-                found = pa.RecordBatch.from_arrays([*columns, pa.array(codes.view(np.int64)), pa.array(counts)], COUNTED)
-                yield from (found.slice(i, 100_000) for i in range(0, len(found), 100_000))
+                sizes = pa.array(np.full(len(codes), size, np.int32))
+                columns = [languages, phrases.cast(pa.string()), sizes, pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
 
-    counted = docs.mapInArrow(run, "lang string, phrase string, size int, code long, n long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.first("code").alias("code"), F.sum("n").alias("n"))
+    counted = docs.mapInArrow(run, "lang string, phrase string, size int, n long")
+    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def _mark(known: np.ndarray, phrases: DataFrame) -> np.ndarray:
@@ -166,19 +187,20 @@ def frequent_phrases(docs: DataFrame, at_least: int, text: str = "text", lang: s
     texts are counted whole. Other columns are ignored. The sample changes the work, not the result.
     """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
-    before, known = None, _mark(np.zeros(BITS // 8, np.uint8), _propose(rows.sample(sample, 1)))
-    passes = []
+    nothing = np.zeros(BITS // 8, np.uint8)
+    proposed = _count(rows.sample(sample, 1), None, None, SAMPLE_OCCURRENCES)
+    before, known, frequent = None, _mark(nothing, proposed.where(F.col("size") < LONGEST)), nothing
     while before is None or not np.array_equal(before, known):
-        counted = _count(rows, known, before).where((F.col("n") >= at_least) | (F.col("size") == 0))
-        passes.append(stored(counted, "phrases"))
-        before, known = known, _mark(known, passes[-1].where(F.col("size").between(1, LONGEST - 1)))
-    return reduce(DataFrame.unionByName, passes).drop("code")
+        found = stored(_count(rows, known, before, at_least), "phrase_codes")
+        frequent = _mark(frequent, found)
+        before, known = known, _mark(known, found.where(F.col("size") < LONGEST))
+    return stored(_spell(rows, frequent).where((F.col("n") >= at_least) | (F.col("size") == 0)), "phrases")
 
 
 def collocations(phrases: DataFrame) -> DataFrame:
     """(lang, phrase, a, l, r, score) of the frequent phrases of two or more words that stand for themselves.
 
-    ``phrases`` is a stored result of :func:`frequent_phrases`. A phrase that occurs a times falls into two
+    ``phrases`` is a result of :func:`frequent_phrases`. A phrase that occurs a times falls into two
     parts that occur l and r times; it scores floor(2000000 a / (l + r)) at the cut where that is
     lowest, the first of equal ones. Left out are phrases inside a longer one that is frequent and
     makes up 80 % of their occurrences.
