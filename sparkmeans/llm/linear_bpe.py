@@ -33,7 +33,7 @@ from sparkmeans.sources.tables import read_table
 # How texts are split before merging: contractions, letters, digits, other marks, white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How many answers about words and about pairs of tokens a task remembers.
-KEPT_ANSWERS = 400_000
+KEPT_ANSWERS = 100_000
 
 
 def read_ranks(path: str) -> bytes:
