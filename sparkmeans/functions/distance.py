@@ -65,10 +65,10 @@ def matrix_literal(rows: Sequence[Sequence[float]]) -> Column:
 
 
 def squared_distance_sql(features: str, centroid: Sequence[float]) -> str:
-    """float64 sum of squared float32 differences, spelled out in position order."""
+    """float64 sum of squared float32 differences, spelled out in position order; null if some are missing."""
     terms = []
     for i, c in enumerate(centroid):
-        diff = f"CAST({float_sql(c)} - {features}[{i}] AS DOUBLE)"
+        diff = f"CAST({float_sql(c)} - get({features}, {i}) AS DOUBLE)"
         terms.append(f"({diff} * {diff})")
     return "(" + " + ".join(terms) + ")" if terms else "0D"
 
@@ -105,13 +105,16 @@ def nearest_sql(features: str, centroids: Sequence[Sequence[float]], spelled: bo
     """
     fits = f"size({features}) = {len(centroids[0]) if len(centroids) else 0}"
     if _spell(centroids, spelled):
+        # Added to each distance, the length check leaves the distances unconditional. Spark computes
+        # them once then, not once for every time they are written.
+        checked = f"CASE WHEN {fits} THEN 0D END"
         cands = []
         for j, c in enumerate(centroids):
-            dist = f"sqrt({squared_distance_sql(features, c)})"
+            dist = f"(sqrt({squared_distance_sql(features, c)}) + {checked})"
             cands.append(
                 f"CASE WHEN {dist} < {_INF} THEN named_struct('distance', {dist}, 'cluster_id', {j}) END"
             )
-        return f"CASE WHEN {fits} THEN array_min(array(" + ", ".join(cands) + ")) END"
+        return "array_min(array(" + ", ".join(cands) + "))"
     dists = distances_sql(features, centroids, False)
     return (
         f"CASE WHEN {fits} THEN array_min(transform({dists}, (x, j) -> "
