@@ -22,7 +22,8 @@ Several models can be fitted together over one scan per update
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from sparkmeans.functions.cells import is_finite
 from sparkmeans.functions.distance import SPELLED_OUT_TERMS, nearest
 from sparkmeans.functions.draw import md5_uniform_col
+from sparkmeans.operators.checks import require_usable
 from sparkmeans.operators.model import IterationStats, KMeansModel, cluster_name, same_bits
 
 FEATURES = "features"
@@ -265,6 +267,22 @@ def persist_features(points: DataFrame, features_col: str = FEATURES, num_partit
     return feats.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+@contextmanager
+def held_features(points: DataFrame, features_col: str = FEATURES, num_partitions: int | None = None) -> Iterator[DataFrame]:
+    """The features column alone, persisted while in use; points that already are just that stay as they are.
+
+    Bounds, checks and updates made inside share one scan of the source.
+    """
+    if points.is_cached and points.columns == [FEATURES]:
+        yield points
+        return
+    feats = persist_features(points, features_col, num_partitions)
+    try:
+        yield feats
+    finally:
+        feats.unpersist()
+
+
 def lloyd_many(
     points: DataFrame,
     models: Sequence[KMeansModel],
@@ -274,6 +292,7 @@ def lloyd_many(
     num_partitions: int | None = None,
     on_update: Callable[[int, list[KMeansModel]], None] | None = None,
     start_update: int = 0,
+    source: str = "points",
 ) -> list[KMeansModel]:
     """Run ``iterations`` Lloyd updates of every model over the same points.
 
@@ -285,7 +304,8 @@ def lloyd_many(
     takes no more passes and ``converged_at`` records that update. With
     ``trace`` each model also carries the statistics of C_0..C_N and
     ``final_stats`` those of C_N. ``on_update(t, models)`` runs after update
-    t, for saving progress; ``start_update`` numbers a resumed run.
+    t, for saving progress; ``start_update`` numbers a resumed run. Points that can't be clustered
+    stop the fit before its first update, with an error that names ``source``.
     """
     limits = [iterations] * len(models) if isinstance(iterations, int) else list(iterations)
     if len(limits) != len(models):
@@ -298,8 +318,9 @@ def lloyd_many(
     if len(dims) != 1:
         raise ValueError(f"models of different dimension {sorted(dims)} cannot share points")
     n = len(models)
-    feats = persist_features(points, features_col, num_partitions)
-    try:
+    with held_features(points, features_col, num_partitions) as feats:
+        if max(limits):
+            require_usable(feats, source, dims.pop())
         current = list(models)
         traces: list[list[IterationStats]] = [[] for _ in models]
         last: list[dict | None] = [None] * n
@@ -338,8 +359,6 @@ def lloyd_many(
                 kw["final_stats"] = rest[-1]
             out.append(m.with_stats(**kw))
         return out
-    finally:
-        feats.unpersist()
 
 
 def fit(

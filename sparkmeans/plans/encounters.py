@@ -334,7 +334,7 @@ def run_encounters(
     try:
         pts = encounter_points(cur, ("encounter_id", "medical_specialty", "admitted_at"))
         model, assigned = cluster(
-            pts, k, iterations, len(FEATURE_COLUMNS), seed, init=init, feature_names=FEATURE_COLUMNS
+            pts, k, iterations, len(FEATURE_COLUMNS), seed, init=init, feature_names=FEATURE_COLUMNS, source="encounters"
         )
         result = assigned.select(
             "encounter_id",

@@ -26,6 +26,7 @@ from sparkmeans.operators.kmeans import (
     check_parameters,
     feature_bounds,
     fit,
+    held_features,
     model_from_coordinates,
     random_centroids,
 )
@@ -66,14 +67,18 @@ def cluster(
     num_partitions: int | None = None,
     **fit_kw,
 ) -> tuple[KMeansModel, DataFrame]:
-    """Fit and assign: (model C_N, points with cluster, cluster_id, distance)."""
+    """Fit and assign: (model C_N, points with cluster, cluster_id, distance).
+
+    Bounds, checks and updates share one scan of the points.
+    """
     check_parameters(k=k, iterations=iterations, num_partitions=num_partitions)
-    start = init if init is not None else start_set(points, k, dims, seed, feature_names, bounds)
     if init is not None and init.k != k:
         raise ValueError(f"the start set has {init.k} centroids, k is {k}")
     if init is not None and init.dims != dims:
         raise ValueError(f"the start set has dimension {init.dims}, the points {dims}")
-    model = fit(points, start, iterations, num_partitions=num_partitions, **fit_kw)
+    with held_features(points, num_partitions=num_partitions) as feats:
+        start = init if init is not None else start_set(feats, k, dims, seed, feature_names, bounds)
+        model = fit(feats, start, iterations, **fit_kw)
     if feature_names and not model.feature_names:
         model = model.with_stats(feature_names=tuple(feature_names))
     return model, assign_points(points, model)

@@ -69,7 +69,7 @@ def run_shapes(
 ) -> ClusteringRun:
     """The shipped job: quarantine bad cells, fit, write result, centroids and report."""
     pts = shape_points(rows)
-    model, assigned = cluster(pts, k, iterations, 2, seed, init=init, feature_names=COORDS, **fit_kw)
+    model, assigned = cluster(pts, k, iterations, 2, seed, init=init, feature_names=COORDS, **{"source": "shape_points", **fit_kw})
     return write_run(
         spark,
         "cluster_shapes",
