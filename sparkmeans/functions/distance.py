@@ -34,8 +34,10 @@ def ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def float_sql(v: float) -> str:
-    """SQL text of the float32 value nearest to ``v`` (exact, via a double literal)."""
+def float_sql(v: float | str) -> str:
+    """SQL text of the float32 value nearest to ``v`` (exact, via a double literal); SQL text stays as it is."""
+    if isinstance(v, str):
+        return v
     x = float(np.float32(v))
     return f"CAST(({x!r}D) AS FLOAT)"
 
@@ -64,20 +66,24 @@ def matrix_literal(rows: Sequence[Sequence[float]]) -> Column:
     return F.expr(matrix_sql(rows))
 
 
-def squared_distance_sql(features: str, centroid: Sequence[float]) -> str:
-    """float64 sum of squared float32 differences, spelled out in position order; null if some are missing."""
+def squared_distance_sql(features: str, centroid: Sequence[float | str], present: bool = False) -> str:
+    """float64 sum of squared float32 differences, spelled out in position order.
+
+    It is null if some are missing, unless only the ``present`` features count.
+    """
     terms = []
     for i, c in enumerate(centroid):
         diff = f"CAST({float_sql(c)} - get({features}, {i}) AS DOUBLE)"
-        terms.append(f"({diff} * {diff})")
+        terms.append(f"coalesce({diff} * {diff}, 0D)" if present else f"({diff} * {diff})")
     return "(" + " + ".join(terms) + ")" if terms else "0D"
 
 
-def squared_distance_hof_sql(features: str, centroid: str) -> str:
+def squared_distance_hof_sql(features: str, centroid: str, present: bool = False) -> str:
     """Same sum as :func:`squared_distance_sql` for a centroid given as array text."""
+    square = "coalesce(e * e, 0D)" if present else "e * e"
     return (
         f"aggregate(zip_with({centroid}, {features}, (a, b) -> CAST(a - b AS DOUBLE)), "
-        "0D, (s, e) -> s + e * e)"
+        f"0D, (s, e) -> s + {square})"
     )
 
 
@@ -89,19 +95,24 @@ def _spell(centroids: Sequence[Sequence[float]], spelled: bool | None) -> bool:
     return k * d <= SPELLED_OUT_TERMS
 
 
-def distances_sql(features: str, centroids: Sequence[Sequence[float]], spelled: bool | None = None) -> str:
+def distances_sql(
+    features: str, centroids: Sequence[Sequence[float]], spelled: bool | None = None, present: bool = False
+) -> str:
     """SQL text of array<double>: distance from the point to every centroid, in cluster order."""
     if _spell(centroids, spelled):
-        return "array(" + ", ".join(f"sqrt({squared_distance_sql(features, c)})" for c in centroids) + ")"
-    return f"transform({matrix_sql(centroids)}, c -> sqrt({squared_distance_hof_sql(features, 'c')}))"
+        return "array(" + ", ".join(f"sqrt({squared_distance_sql(features, c, present)})" for c in centroids) + ")"
+    return f"transform({matrix_sql(centroids)}, c -> sqrt({squared_distance_hof_sql(features, 'c', present)}))"
 
 
-def nearest_sql(features: str, centroids: Sequence[Sequence[float]], spelled: bool | None = None) -> str:
+def nearest_sql(
+    features: str, centroids: Sequence[Sequence[float | str]], spelled: bool | None = None, present: bool = False
+) -> str:
     """SQL text of struct<distance double, cluster_id int> of the nearest centroid, or null.
 
     ``spelled`` forces the spelled-out (True) or higher-order (False) form;
     by default the model's size decides. In both forms a point with more or
-    fewer coordinates than the centroids has no nearest one.
+    fewer coordinates than the centroids has no nearest one. With ``present``
+    null features are left out of the distances.
     """
     fits = f"size({features}) = {len(centroids[0]) if len(centroids) else 0}"
     if _spell(centroids, spelled):
@@ -110,12 +121,12 @@ def nearest_sql(features: str, centroids: Sequence[Sequence[float]], spelled: bo
         checked = f"CASE WHEN {fits} THEN 0D END"
         cands = []
         for j, c in enumerate(centroids):
-            dist = f"(sqrt({squared_distance_sql(features, c)}) + {checked})"
+            dist = f"(sqrt({squared_distance_sql(features, c, present)}) + {checked})"
             cands.append(
                 f"CASE WHEN {dist} < {_INF} THEN named_struct('distance', {dist}, 'cluster_id', {j}) END"
             )
         return "array_min(array(" + ", ".join(cands) + "))"
-    dists = distances_sql(features, centroids, False)
+    dists = distances_sql(features, centroids, False, present)
     return (
         f"CASE WHEN {fits} THEN array_min(transform({dists}, (x, j) -> "
         f"CASE WHEN x < {_INF} THEN named_struct('distance', x, 'cluster_id', j) END)) END"
@@ -144,6 +155,26 @@ def distances(features: str, centroids: Sequence[Sequence[float]]) -> Column:
     return F.expr(distances_sql(_name(features), centroids))
 
 
+def nearest_of_row(features: str, centroids: str, k: int, dims: int) -> Column:
+    """Like :func:`nearest`, for rows that carry their own k centroids in an array<array<float>> column.
+
+    The generated code names no values, so Spark compiles it once for all updates of the centroids.
+    """
+    f, own = _name(features), ident(centroids)
+    if k * dims <= SPELLED_OUT_TERMS:
+        return F.expr(nearest_sql(f, [[f"get(get({own}, {j}), {i})" for i in range(dims)] for j in range(k)], True))
+    dists = f"transform({own}, c -> sqrt({squared_distance_hof_sql(f, 'c')}))"
+    return F.expr(
+        f"array_min(transform({dists}, (x, j) -> CASE WHEN x < {_INF} THEN named_struct('distance', x, 'cluster_id', j) END))"
+    )
+
+
+def nearest_present(features: str, centroids: Sequence[Sequence[float]]) -> Column:
+    """:func:`nearest` by the features that aren't null alone; null if all are."""
+    f = _name(features)
+    return F.expr(f"CASE WHEN exists({f}, v -> v IS NOT NULL) THEN {nearest_sql(f, centroids, present=True)} END")
+
+
 def nearest(features: str, centroids: Sequence[Sequence[float]], spelled: bool | None = None) -> Column:
     """struct<distance double, cluster_id int> of the nearest centroid, or null.
 

@@ -43,14 +43,20 @@ def profile_features(rows: DataFrame, features: str = "features", width: int | N
     return counted.withColumn("problem", problem)
 
 
-def require_usable(points: DataFrame, source: str, dims: int, features: str = "features") -> None:
-    """Raise an error that names the source and its problem if a fit of ``dims`` features can't use the points."""
+class UnusableSource(ValueError):
+    """Points that can't be clustered; the message names their source and its problem."""
+
+
+def require_usable(points: DataFrame, source: str, dims: int | None = None, features: str = "features") -> int:
+    """The number of features of the points. An error names the source and its problem if they can't be
+    clustered, or not with centroids of ``dims`` features."""
     found = profile_features(points, features).first()
     if found["problem"] == UNEVEN:
-        raise ValueError(
+        raise UnusableSource(
             f"{source}: {UNEVEN}: feature vectors have from {found['min_length']} to {found['max_length']} values"
         )
     if found["problem"] is not None:
-        raise ValueError(f"{source}: {found['problem']}: {found['n_rows']} rows, none of which can be clustered")
-    if found["max_length"] != dims:
-        raise ValueError(f"{source}: feature vectors have {found['max_length']} values, the centroids {dims}")
+        raise UnusableSource(f"{source}: {found['problem']}: {found['n_rows']} rows, none of which can be clustered")
+    if dims not in (None, found["max_length"]):
+        raise UnusableSource(f"{source}: feature vectors have {found['max_length']} values, the centroids {dims}")
+    return found["max_length"]

@@ -8,12 +8,12 @@ and a stopped run resumed to N updates equals an uninterrupted one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmeans.operators.kmeans import check_parameters, fit
 from sparkmeans.operators.model import KMeansModel
+from sparkmeans.sources.tables import read_if_stored
 
 
 def save_state(spark: SparkSession, folder: str, t: int, model: KMeansModel) -> None:
@@ -23,9 +23,8 @@ def save_state(spark: SparkSession, folder: str, t: int, model: KMeansModel) ->
 
 def last_state(spark: SparkSession, folder: str, feature_names=()) -> tuple[int, KMeansModel] | None:
     """The highest saved update and its centroids, or None when nothing is saved."""
-    try:
-        saved = spark.read.parquet(folder)
-    except AnalysisException:
+    saved = read_if_stored(spark, folder)
+    if saved is None:
         return None
     top = saved.agg(F.max("update")).first()[0]
     if top is None:

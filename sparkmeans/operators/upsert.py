@@ -13,11 +13,11 @@ applies a batch twice. Rows equal in key and order value must be identical.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmeans.operators.prepare import latest_versions
+from sparkmeans.sources.tables import read_if_stored
 
 
 class CurrentTable:
@@ -30,10 +30,7 @@ class CurrentTable:
         self.order_col = order_col
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.folder}/_commits")
-        except AnalysisException:
-            return None
+        return read_if_stored(self.spark, f"{self.folder}/_commits")
 
     def head(self) -> tuple[int, set[int]]:
         """The newest committed version (0 when empty) and the committed batch ids."""

@@ -38,6 +38,7 @@ FEATURE_COLUMNS = (
     "number_inpatient",
     "number_diagnoses",
 )
+CONTEXT_COLUMNS = ("medical_specialty", "admitted_at", "patient_nbr")
 K = 5
 ITERATIONS = 50
 SEED = 42
@@ -326,13 +327,13 @@ def run_encounters(
 ) -> ClusteringRun:
     """Cluster current encounters with a full set of parseable cells; write result and centroids.
 
-    The result keeps medical_specialty so that reports need no join back.
+    The result keeps the columns that reports go by, so that they need no join back.
     """
-    cur = current_versions(encounter_rows(spark, root), (*FEATURE_COLUMNS, "medical_specialty", "admitted_at"))
+    cur = current_versions(encounter_rows(spark, root), (*FEATURE_COLUMNS, *CONTEXT_COLUMNS))
     # The current table feeds the fit, the quarantine and the report: computed once.
     cur = cur.persist()
     try:
-        pts = encounter_points(cur, ("encounter_id", "medical_specialty", "admitted_at"))
+        pts = encounter_points(cur, ("encounter_id", *CONTEXT_COLUMNS))
         model, assigned = cluster(
             pts, k, iterations, len(FEATURE_COLUMNS), seed, init=init, feature_names=FEATURE_COLUMNS, source="encounters"
         )
@@ -343,8 +344,7 @@ def run_encounters(
             "cluster_id",
             "distance",
             F.lit("0").alias("class"),
-            "medical_specialty",
-            "admitted_at",
+            *CONTEXT_COLUMNS,
         )
         return write_run(
             spark,

@@ -14,9 +14,11 @@ from pyspark.sql import types as T
 
 from sparkmeans.functions.cells import is_finite, parse_float_cell
 from sparkmeans.operators import kmeans as km
+from sparkmeans.operators.checks import UnusableSource, require_usable
 from sparkmeans.operators.kmeans import FEATURES
 from sparkmeans.operators.model import KMeansModel
 from sparkmeans.operators.prepare import all_present
+from sparkmeans.plans import catalog, encounters, flowers, shapes
 from sparkmeans.plans.encounters import current_versions
 from sparkmeans.sources.tables import read_table
 from sparkmeans.workspace import new_run_dir
@@ -26,21 +28,12 @@ SOURCES = ("shape_points", "flower_samples", "encounters", "part", "embeddings",
 DEFAULT_SEED = 42
 # Features of a run that names none: the value columns of each source, in order.
 DEFAULT_FEATURES = {
-    "shape_points": ["x", "y"],
-    "flower_samples": ["sepal_length", "sepal_width", "petal_length", "petal_width"],
-    "encounters": [
-        "time_in_hospital",
-        "num_lab_procedures",
-        "num_procedures",
-        "num_medications",
-        "number_outpatient",
-        "number_emergency",
-        "number_inpatient",
-        "number_diagnoses",
-    ],
-    "part": ["p_size", "p_retailprice"],
+    "shape_points": list(shapes.COORDS),
+    "flower_samples": list(flowers.MEASURES),
+    "encounters": list(encounters.FEATURE_COLUMNS),
+    "part": list(catalog.PART_FEATURES),
     "embeddings": ["embedding"],
-    "lineitem": ["l_quantity", "l_extendedprice", "l_discount", "l_tax"],
+    "lineitem": list(catalog.LINE_FEATURES),
 }
 DELIMITERS = ("\t", ",")
 BOUNDS_ORDERS = ("numeric", "text")
@@ -189,41 +182,48 @@ def run_group(spark: SparkSession, root: str, group: list, folder: str) -> list[
     """
     first = group[0]
     pts, names, raw = _points(spark, root, first["source"], first["feature_columns"], first["label_column"])
-    shortest, dims = pts.select(F.min(F.size(FEATURES)), F.max(F.size(FEATURES))).first()
-    if dims is None:
-        raise ValueError(f"runs {[g['run_id'] for g in group]}: the source has no usable rows")
-    if shortest != dims:
-        raise ValueError(f"{first['source']}: feature vectors have from {shortest} to {dims} values, not one length")
-    starts = [_start(spark, root, g, pts, names, raw, dims) for g in group]
-    partitions = max(g["partitions_number"] for g in group)
-    models = km.lloyd_many(pts, starts, [g["iterations"] for g in group], num_partitions=partitions, trace=True)
-    summary = []
-    for g, model in zip(group, models):
-        out = f"{folder}/run_id={g['run_id']}"
-        km.assign_points(pts, model).write.parquet(f"{out}/assignments")
-        model.save(spark, f"{out}/centroids")
-        st = model.final_stats
-        summary.append((int(g["run_id"]), g["source"], int(g["k"]), int(g["iterations"]), int(st.n_assigned), float(st.cost), out))
-    return summary
-
-
-def run_clustering_from_settings(spark: SparkSession, root: str) -> DataFrame:
-    """Run every valid setting; one summary row per run with the folder holding its tables.
-
-    Valid settings over the same source, features and label are fitted
-    together; each group's points stay on the executors and only centroids
-    reach the Spark driver.
+    pts = pts.persist()
+    rows = []
+    try:
+        with km.held_features(pts, num_partitions=max(g["partitions_number"] for g in group)) as feats:
+            dims = require_usable(feats, first["source"])
+            starts = [_start(spark, root, g, feats, names, raw, dims) for g in group]
+            models = km.lloyd_many(feats, starts, [g["iterations"] for g in group], trace=True, source=first["source"])
+        for g, model in zip(group, models):
+            out = f"{folder}/run_id={g['run_id']}"
+            km.assign_points(pts, model).write.parquet(f"{out}/assignments")
+            model.save(spark, f"{out}/centroids")
+            sizes = model.final_stats.sizes
+            rows += [(g["run_id"], j, f"k{j}", list(c), sizes[j]) for j, c in enumerate(model.centroids)]
+    finally:
+        pts.unpersist()
+    return rows
+
+
+def run_clustering_from_settings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run every valid setting: the final centroids of each run and how many points are nearest to them.
+
+    Each run's assignments and centroids are written under its run_id. Valid
+    settings over the same source, features and label are fitted together;
+    each group's points stay on the executors and only centroids reach the
+    Spark driver. Runs whose source can't be clustered have no rows; they and
+    the reason are written as ``failed``, and the other runs go on.
     """
-    folder = new_run_dir(spark, "settings_runs")
+    folder = folder or new_run_dir(spark, "settings_runs")
     checked = run_checks(spark, root)
     valid = checked.where(F.size("failed") == 0).orderBy("run_id").collect()
     groups: dict[tuple, list] = {}
     for s in valid:
         key = (s["source"], tuple(s["feature_columns"] or ()), s["label_column"])
         groups.setdefault(key, []).append(s)
-    summary = [row for group in groups.values() for row in run_group(spark, root, group, folder)]
-    schema = "run_id long, source string, k int, iterations int, n_points long, cost double, path string"
-    return spark.createDataFrame(sorted(summary), schema)
+    rows, failed = [], []
+    for group in groups.values():
+        try:
+            rows += run_group(spark, root, group, folder)
+        except UnusableSource as problem:
+            failed += [(g["run_id"], str(problem)) for g in group]
+    spark.createDataFrame(failed, "run_id long, problem string").write.parquet(f"{folder}/failed")
+    return spark.createDataFrame(rows, "run_id long, cluster_id int, cluster string, centroid array<float>, n_points long")
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------

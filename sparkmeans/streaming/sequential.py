@@ -24,8 +24,9 @@ from sparkmeans.operators.kmeans import FEATURES, _stats_many
 from sparkmeans.operators.model import KMeansModel
 from sparkmeans.operators.prepare import earliest_versions
 from sparkmeans.plans.common import stored_start_set
+from sparkmeans.sources.tables import read_if_stored
 from sparkmeans.streaming.arrivals import ARRIVAL_COLUMNS, MODEL_SET
-from sparkmeans.streaming.common import for_each_batch, read_or_none, run_to_end, table_stream
+from sparkmeans.streaming.common import for_each_batch, run_to_end, table_stream
 from sparkmeans.workspace import new_run_dir
 
 STATE_SCHEMA = "batch_id long, cluster_id int, cluster string, centroid array<float>, n_total long, n_batch long"
@@ -41,7 +42,7 @@ def _save(spark: SparkSession, folder: str, batch_id: int, model: KMeansModel, t
 
 
 def _state_before(spark: SparkSession, folder: str, batch_id: int, start: KMeansModel):
-    saved = read_or_none(spark, f"{folder}/state")
+    saved = read_if_stored(spark, f"{folder}/state")
     if saved is not None:
         saved = saved.where(F.col("batch_id") < batch_id)
         top = saved.agg(F.max("batch_id")).first()[0]
