@@ -36,7 +36,7 @@ from sparkmeans.sources.tables import read_table
 # A pair with more than one in this many links is broadcast, so at most this many pairs are.
 COMMON_PAIRS = 100_000
 # How much text a task aligns together, in bytes.
-STEP = 1 << 20
+STEP = 1 << 19
 LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
 
 
