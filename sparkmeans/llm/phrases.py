@@ -30,7 +30,7 @@ from sparkmeans.llm.word_hashes import BASE, mix
 from sparkmeans.sources.tables import read_table
 
 LONGEST = 4
-BITS = 1 << 28
+BITS = 1 << 27
 # Share of the documents that proposes phrases, and how often a phrase must occur there.
 SAMPLE, SAMPLE_OCCURRENCES = 0.1, 2
 # What one step of a task counts together, in bytes of text.
@@ -83,48 +83,51 @@ def _count_batch(batch: pa.RecordBatch, known: np.ndarray | None, before: np.nda
     if not len(words):
         return
     coded = words.dictionary_encode()
-    names, language = coded.dictionary, np.repeat(languages.indices.to_numpy(), np.diff(starts)).astype(np.int64)
-    distinct, word = np.unique(language * len(names) + coded.indices.to_numpy(), return_inverse=True)
-    own_language, own_name = np.divmod(distinct, len(names))
+    del words
+    names, word = coded.dictionary, coded.indices.to_numpy()
+    language = np.repeat(languages.indices.to_numpy(), np.diff(starts))
     seeds = np.array([xxhash.xxh3_64_intdigest(name) for name in languages.dictionary.to_pylist()], np.uint64)
     hashes = np.array([xxhash.xxh3_64_intdigest(name) for name in names.to_pylist()], np.uint64)
-    word_codes = mix(hashes[own_name] ^ mix(seeds[own_language]))
-
-    def spelled(words: np.ndarray, size: int) -> tuple:
-        parts = [names.take(pa.array(own_name[word[words + i]])) for i in range(size)]
-        return languages.dictionary.take(pa.array(own_language[word[words]])), parts
-
+    word_codes = mix(hashes[word] ^ mix(seeds)[language])
+
+    def spelled(at: np.ndarray, codes: np.ndarray, size: int) -> tuple:
+        codes, example, number, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+        first = at[example]
+        # Should two phrases share a code, those unlike the first are counted one by one.
+        other = np.zeros(len(at), bool)
+        for i in range(size):
+            other |= word[at + i] != word[first[number] + i]
+        counts -= np.bincount(number[other], minlength=len(counts))
+        first = np.append(first, at[other])
+        parts = [names.take(pa.array(word[first + i])) for i in range(size)]
+        counts = np.append(counts, np.ones(other.sum(), np.int64))
+        return size, np.append(codes, codes[number[other]]), counts, languages.dictionary.take(pa.array(language[first])), parts
+
+    # For every place the code of the phrase that begins there, and whether it is known.
+    codes, now = word_codes, _is_known(known, word_codes)
+    then = _is_known(before, word_codes) if before is not None else np.zeros(len(word), bool)
     if spell:
         yield 0, seeds, np.bincount(language, minlength=len(seeds)), languages.dictionary, []
-        counts, example = np.bincount(word), np.empty(len(distinct), np.int64)
-        example[word] = np.arange(len(word))
-        kept = np.flatnonzero(_is_known(known, word_codes))
-        yield 1, word_codes[kept], counts[kept], *spelled(example[kept], 1)
+        yield spelled(np.flatnonzero(now), codes[now], 1)
     elif before is None:
-        yield 1, word_codes, np.bincount(word), None, None
-    # For every place the phrase that begins there: its number among the distinct ones, and whether it is known.
-    phrase, codes = word, word_codes
-    now = _is_known(known, codes)[phrase]
-    then = _is_known(before, codes)[phrase] if before is not None else np.zeros(len(word), bool)
+        yield 1, *np.unique(codes, return_counts=True), None, None
     for size in range(2, LONGEST + 1):
         if len(word) < size:
             return
         whole = piece[: 1 - size] == piece[size - 1 :]
         now, then = whole & now[:-1] & now[1:], whole & then[:-1] & then[1:]
         at = np.flatnonzero(now)
-        if not len(at):
-            return
-        last = word[at + size - 1]
-        _, example, number, counts = np.unique(phrase[at] * len(distinct) + last, return_index=True, return_inverse=True, return_counts=True)
-        codes = mix(codes[phrase[at[example]]] * np.uint64(BASE) + word_codes[last[example]])
-        is_known = _is_known(known, codes)
-        kept = np.flatnonzero(is_known if spell else ~then[at[example]])
-        yield size, codes[kept], counts[kept], *(spelled(at[example[kept]], size) if spell else (None, None))
-        phrase = np.zeros(len(now), np.int64)
-        phrase[at] = number
-        now[at] = is_known[number]
+        own = mix(codes[at] * np.uint64(BASE) + word_codes[at + size - 1])
+        fresh = ~then[at]
+        now[at] = _is_known(known, own)
+        if spell:
+            yield spelled(at[now[at]], own[now[at]], size)
+        else:
+            yield size, *np.unique(own[fresh], return_counts=True), None, None
         if before is not None:
-            then[at] &= _is_known(before, codes)[number]
+            then[at] &= _is_known(before, own)
+        codes = np.zeros(len(now), np.uint64)
+        codes[at] = own
 
 
 def _unpack(maps: list[bytes | None]) -> list[np.ndarray | None]:

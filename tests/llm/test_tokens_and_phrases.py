@@ -138,6 +138,8 @@ def test_alignment_equals_that_of_all_pairs_of_tokens(spark, docs):
             rows = token_alignment.with_pair_counts(aligned).drop("doc_id", "links").collect()
         assert sorted(map(tuple, rows)) == sorted(expected)
     assert sum(e[0] == 0 for e in expected) == 4
+    gap = spark.createDataFrame([("gap", "ab" + " " * 1_500_000 + "c")], "doc_id string, text string")
+    assert token_alignment.align(gap, *tokenizers).first()["n_a"] > 1000
     long = token_alignment.align(docs.where("length(text) > 1000"), *tokenizers).first()
     assert long["n_groups"] >= 2 and long["n_links"] == long["n_a"] + long["n_b"] - long["n_groups"]
     assert token_alignment.with_pair_counts(token_alignment.align(docs.limit(0), *tokenizers)).collect() == []
