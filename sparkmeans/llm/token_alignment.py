@@ -23,13 +23,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from sparkmeans.llm.batches import by_size
-from sparkmeans.llm.linear_bpe import parse_ranks, read_ranks, text_encoder
+from sparkmeans.llm.linear_bpe import WORDS, parse_ranks, read_ranks, text_encoder
 from sparkmeans.llm.storage import stored
 from sparkmeans.sources.tables import read_table
 
@@ -83,8 +85,11 @@ class _Tools:
     """Both tokenizers, their pieces as bytes, and their ids as text with the mark that follows them."""
 
     def __init__(self, ranks: bytes, pieces: bytes):
-        self.first = text_encoder(ranks)
-        token_of = {rank: token for token, rank in parse_ranks(ranks).items()}
+        of_token = parse_ranks(ranks)
+        self.first = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=of_token, special_tokens={})
+        # Splitting fails there on very long white space, so texts with some go the other way to the same tokens.
+        self.ranks, self.long_space = ranks, regex.compile(r"\s{1000}")
+        token_of = {rank: token for token, rank in of_token.items()}
         tokens = [token_of.get(i, b"") for i in range(max(token_of) + 1)]
         self.second = SentencePieceProcessor(model_proto=pieces)
         named = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
@@ -98,9 +103,12 @@ class _Tools:
         shown = [f"{i}{mark}" for size, marks in zip(sizes, (",|", ",;")) for i in range(size) for mark in marks]
         self.shown = pa.array(shown, pa.large_string())
 
+    def _encode_first(self, text: str) -> list[int]:
+        return text_encoder(self.ranks).encode(text) if self.long_space.search(text) else self.first.encode_ordinary(text)
+
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer all ids end to end, and each text's number of them."""
-        lists = [[self.first.encode(" " + t) if t else [] for t in texts], self.second.encode(texts, num_threads=1)]
+        lists = [[self._encode_first(" " + t) if t else [] for t in texts], self.second.encode(texts, num_threads=1)]
         encoded = []
         for ids in lists:
             flat = pa.array(ids, pa.list_(pa.int32()))
