@@ -197,15 +197,16 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> Model | None:
     """A model of labelled documents that aren't held out.
 
-    Of each kind at most ORDINARY_TEXTS and TOXIC_TEXTS are used, chosen by a hash of their ids.
+    Of each kind at most ORDINARY_TEXTS and TOXIC_TEXTS are used, chosen by a hash of their ids. Of
+    several texts with one id, the first in order counts.
     """
     known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
-    both = docs.select("doc_id", "text").join(known, "doc_id")
-    chosen = [
-        both.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "text").limit(most)
-        for toxic, most in ((0, ORDINARY_TEXTS), (1, TOXIC_TEXTS))
-    ]
-    sample = chosen[0].union(chosen[1]).select("text", "toxic").toArrow()
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    chosen = [known.where(F.col("toxic") == kind).orderBy(*order).limit(most) for kind, most in ((0, ORDINARY_TEXTS), (1, TOXIC_TEXTS))]
+    # At most ORDINARY_TEXTS + TOXIC_TEXTS ids, so that no text has to move to meet them.
+    learnt = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    sample = learnt.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy(*order, "toxic").toArrow()
     return fit(sample["text"].to_pylist(), [t == 1 for t in sample["toxic"].to_pylist()])
 
 
