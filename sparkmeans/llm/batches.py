@@ -10,9 +10,15 @@ import pyarrow.compute as pc
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of at most ``limit`` bytes of text; a longer text is one of its own."""
+    """The rows of ``batches`` in pieces of at most ``limit`` bytes of text; a longer text is one of its own.
+
+    The column holds the texts or their numbers of bytes.
+    """
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(), dtype=np.int64)
+        sizes = batch.column(column)
+        if not pa.types.is_integer(sizes.type):
+            sizes = pc.binary_length(sizes)
+        ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
         start = 0
         while start < len(batch):
             before = ends[start - 1] if start else 0

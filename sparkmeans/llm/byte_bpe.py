@@ -1,10 +1,12 @@
 """Byte-level BPE over a table of distinct words.
 
 BPE never merges across words, so a word has the same ids wherever it stands.
-Spark splits the texts into words; each block of documents keeps its own list
-of distinct words and, for every position, a number into that list. Only the
-lists travel: they meet in one table of distinct words, where each is encoded
-once, and the ids return to the blocks and are put in place by position.
+Spark splits the texts into words; each block of documents, of a bounded number
+of bytes, keeps its own list of distinct words and, for every position, a number
+into that list. The lists meet in one sorted table of words, where equal ones
+are neighbours and are encoded once. The ids return to the blocks and are put in
+place by position. No word has more than one row of that table for each block,
+so even the most common one is a small part of it.
 
 Decoding looks up each id's bytes in the vocabulary and joins them.
 """
@@ -22,11 +24,15 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from sparkmeans.llm.batches import by_size
 from sparkmeans.sources.tables import read_table
 
+#: Bytes of text in a block, and about how many words are answered at once.
+BLOCK_BYTES, ANSWERS = 16 << 20, 500_000
+
 
 def read_tokenizer(path: str) -> str:
     """The text of a tokenizer file, which jobs carry to their executors."""
@@ -52,8 +58,19 @@ def word_pattern(tokenizer: str) -> str:
     )
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed byte by byte: all lowest bytes first, which leaves the others nearly constant."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes)
+
+
+def _restore(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+
+
 def _blocks(words: DataFrame) -> DataFrame:
-    """(block, data) per Arrow batch of (id, words): ids, words in each text, places in the word list, the list.
+    """(block, data) for every BLOCK_BYTES of (id, words, size): ids, words in each text, places in the word list, the list.
 
     They stay together in one column, so that both readers of the blocks share one shuffle.
     """
@@ -61,12 +78,11 @@ def _blocks(words: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
-            ids, lists = batch.columns
+        for number, batch in enumerate(by_size(batches, 2, BLOCK_BYTES)):
+            ids, lists, _ = batch.columns
             coded = lists.flatten().dictionary_encode()
-            places = coded.indices.to_numpy().astype("<u4")
-            planes = np.ascontiguousarray(places.view(np.uint8).reshape(-1, 4).T)
-            columns = [ids, pc.list_value_length(lists), pa.array(planes.ravel()), coded.dictionary]
+            places = pa.array([_squeeze(coded.indices.to_numpy())], pa.binary())
+            columns = [ids, pc.list_value_length(lists), places, coded.dictionary]
             columns = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
             content = pa.RecordBatch.from_arrays(columns, ["ids", "counts", "places", "words"])
             sink = pa.BufferOutputStream()
@@ -84,8 +100,8 @@ def _unpack(data: pa.Scalar) -> pa.RecordBatch:
         return stream.read_next_batch()
 
 
-def _asked_words(blocks: DataFrame) -> DataFrame:
-    """(word, asked): each distinct word once, with the (block, place) of every list it is in."""
+def _word_table(blocks: DataFrame) -> DataFrame:
+    """(word, block, place) for every word of every block's list, equal words next to each other."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,66 +109,96 @@ def _asked_words(blocks: DataFrame) -> DataFrame:
                 words = _unpack(data)["words"].flatten()
                 for i in range(0, len(words), 50_000):
                     some = words[i : i + 50_000]
-                    columns = [pa.repeat(block, len(some)), pa.array(range(i, i + len(some)), pa.int32()), some]
-                    yield pa.RecordBatch.from_arrays(columns, ["block", "place", "word"])
+                    columns = [some, pa.repeat(block, len(some)), pa.array(range(i, i + len(some)), pa.int32())]
+                    yield pa.RecordBatch.from_arrays(columns, ["word", "block", "place"])
 
-    listed = blocks.mapInArrow(read, "block long, place int, word string")
-    return listed.groupBy("word").agg(F.collect_list(F.struct("block", "place")).alias("asked"))
+    listed = blocks.mapInArrow(read, "word string, block long, place int")
+    parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return listed.repartition(parts, "word").sortWithinPartitions("word")
 
 
 def _encode_words(table: DataFrame, tokenizer: str) -> DataFrame:
-    """(asking, place, tokens) for every place that asked for a word."""
+    """(asking, places, counts, tokens): the ids of words of a block's list, one word after the other, compressed."""
+
+    def answers(block: np.ndarray, place: np.ndarray, ids: pa.ListArray) -> pa.RecordBatch:
+        order = np.lexsort((place, block))
+        block, place, ids = block[order], place[order], ids.take(pa.array(order))
+        asking, first = np.unique(block, return_index=True)
+        counts, tokens = pc.list_value_length(ids).to_numpy(), ids.flatten().to_numpy()
+        at = np.concatenate([[0], np.cumsum(counts)])
+        rows = []
+        for start, stop in zip(first, [*first[1:], len(block)], strict=True):
+            steps = np.diff(place[start:stop], prepend=0)
+            rows.append([_squeeze(x) for x in (steps, counts[start:stop], tokens[at[start] : at[stop]])])
+        columns = [pa.array(asking), *(pa.array(c, pa.binary()) for c in zip(*rows, strict=True))]
+        return pa.RecordBatch.from_arrays(columns, ["asking", "places", "counts", "tokens"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         coder = Tokenizer.from_str(tokenizer)
         coder.no_truncation()
         coder.no_padding()
+        last: dict[str, list[int]] = {}
+        held, rows = [], 0
         for batch in batches:
-            found = coder.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
-            tokens = pa.array([f.ids for f in found], pa.list_(pa.int32()))
-            asked = batch.column(1)
-            block, place = asked.flatten().flatten()
-            columns = [block, place, tokens.take(pc.list_parent_indices(asked))]
-            yield pa.RecordBatch.from_arrays(columns, ["asking", "place", "tokens"])
-
-    return table.mapInArrow(encode, "asking long, place int, tokens array<int>")
+            if not len(batch):
+                continue
+            coded = batch.column(0).dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            new = [w for w in words if w not in last]
+            ids = [f.ids for f in coder.encode_batch_fast(new, add_special_tokens=False)]
+            found = last | dict(zip(new, ids, strict=True))
+            lists = pa.array([found[w] for w in words], pa.list_(pa.int32())).take(coded.indices)
+            last = {words[-1]: found[words[-1]]}
+            held.append((batch.column(1).to_numpy(), batch.column(2).to_numpy(), lists))
+            rows += len(batch)
+            if rows >= ANSWERS:
+                yield answers(*map(np.concatenate, list(zip(*held))[:2]), pa.concat_arrays([h[2] for h in held]))
+                held, rows = [], 0
+        if held:
+            yield answers(*map(np.concatenate, list(zip(*held))[:2]), pa.concat_arrays([h[2] for h in held]))
+
+    return table.mapInArrow(encode, "asking long, places binary, counts binary, tokens binary")
 
 
 def _place(block: pa.Table, answers: pa.Table) -> pa.Table:
     """(id, tokens) of a block's texts, from the ids of the words in its list."""
     if not block.num_rows:
         raise ValueError("word lists came back to a block that isn't there; its input has changed meanwhile")
-    content, answers = _unpack(block["data"][0]), answers.combine_chunks()
+    content = _unpack(block["data"][0])
     ids, counts = content["ids"].flatten(), content["counts"].flatten().to_numpy()
-    planes = content["places"].flatten().to_numpy()
-    places = planes.reshape(4, -1).T.copy().view("<u4").ravel()
-    if answers.num_rows != (int(places.max()) + 1 if len(places) else 0):
+    places = _restore(content["places"].flatten()[0].as_py())
+    known = len(content["words"].flatten())
+    none = [np.zeros(0, np.uint32)]
+    place = np.concatenate([*none, *(np.cumsum(_restore(p), dtype=np.int64) for p in answers["places"].to_pylist())])
+    lengths, tokens = (np.concatenate([*none, *map(_restore, answers[c].to_pylist())]) for c in ("counts", "tokens"))
+    if len(place) != known:
         raise ValueError("a block's word list came back incomplete; its input has changed meanwhile")
-    ends = np.zeros(len(counts) + 1, np.int64)
-    if not len(places):
-        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array([], pa.int32()))
-        return pa.table({"id": ids, "tokens": tokens})
-    by_place = answers["tokens"].chunk(0).take(pa.array(np.argsort(answers["place"].to_numpy())))
-    lengths = pc.list_value_length(by_place).to_numpy()
-    np.cumsum(counts, out=ends[1:])
-    ends = np.concatenate([[0], np.cumsum(lengths[places])])[ends]
-    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), by_place.take(pa.array(places)).flatten())
-    return pa.table({"id": ids, "tokens": tokens})
+    ends = pa.array(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), pa.int32())
+    by_place = pa.ListArray.from_arrays(ends, pa.array(tokens.view(np.int32)))
+    by_place = by_place.take(pa.array(np.argsort(place)))
+    placed = by_place.take(pa.array(places))
+    # A text's ids end where those of its last word do.
+    ends = placed.offsets.take(pa.array(np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])))
+    return pa.table({"id": ids, "tokens": pa.ListArray.from_arrays(ends, placed.values)})
 
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(id, tokens) of each row of ``docs``: the ids of its whole text, without added special tokens.
 
     ``tokenizer`` is the content of a byte-level BPE tokenizer file. Strings of special tokens in a
-    text become those tokens. Null and empty texts have no tokens; repeated rows and ids are
-    encoded each; other columns are ignored.
+    text become those tokens. Null and empty texts have no tokens, an empty table gives an empty
+    one; repeated rows and ids are encoded each, and ids may be null or of any type. Other columns
+    are ignored. A very long text is a block of its own.
     """
-    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(word_pattern(tokenizer)), F.lit(0))
-    blocks = _blocks(docs.select(F.col(doc_id).cast("long").alias("id"), words.alias("words")))
-    answers = _encode_words(_asked_words(blocks), tokenizer)
+    content = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    words = F.regexp_extract_all(content, F.lit(word_pattern(tokenizer)), F.lit(0))
+    source = docs.select(F.col(doc_id).alias("id"), words.alias("words"), F.octet_length(content).alias("size"))
+    blocks = _blocks(source)
+    answers = _encode_words(_word_table(blocks), tokenizer)
     placed = blocks.groupBy("block").cogroup(answers.groupBy("asking"))
-    return placed.applyInArrow(_place, "id long, tokens array<int>").withColumnRenamed("id", doc_id)
+    schema = StructType([source.schema["id"], StructField("tokens", ArrayType(IntegerType()))])
+    return placed.applyInArrow(_place, schema).withColumnRenamed("id", doc_id)
 
 
 def vocabulary_bytes(tokenizer: str) -> list[bytes]:
