@@ -8,13 +8,15 @@ are neighbours and are encoded once. The ids return to the blocks and are put in
 place by position. No word has more than one row of that table for each block,
 so even the most common one is a small part of it.
 
-Decoding looks up each id's bytes in the vocabulary and joins them.
+Decoding looks up each id's bytes in the vocabulary and joins them, without
+leaving Spark's own functions.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 from sparkmeans.llm.batches import by_size
@@ -101,20 +103,42 @@ def _unpack(data: pa.Scalar) -> pa.RecordBatch:
 
 
 def _word_table(blocks: DataFrame) -> DataFrame:
-    """(word, block, place) for every word of every block's list, equal words next to each other."""
+    """(word, block, place) for every word of every block's list, equal words next to each other.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The words of a block that go to the same partition travel compressed, in one row.
+    """
+    parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             for block, data in zip(*batch.columns, strict=True):
-                words = _unpack(data)["words"].flatten()
-                for i in range(0, len(words), 50_000):
-                    some = words[i : i + 50_000]
-                    columns = [some, pa.repeat(block, len(some)), pa.array(range(i, i + len(some)), pa.int32())]
-                    yield pa.RecordBatch.from_arrays(columns, ["word", "block", "place"])
+                words = _unpack(data)["words"].flatten().cast(pa.binary()).to_pylist()
+                part = np.fromiter((zlib.crc32(w) % parts for w in words), np.int32, len(words))
+                order = np.argsort(part, kind="stable")
+                used, first = np.unique(part[order], return_index=True)
+                rows = []
+                for places in np.split(order, first[1:]) if len(words) else []:
+                    some = [words[i] for i in places]
+                    lengths = np.fromiter(map(len, some), np.uint32, len(some))
+                    rows.append((_squeeze(np.diff(places, prepend=0)), _squeeze(lengths), packer.compress(b"".join(some))))
+                places, lengths, spelled = zip(*rows, strict=True) if rows else ((), (), ())
+                columns = [pa.array(used, pa.int32()), pa.repeat(block, len(rows))]
+                columns += [pa.array(c, pa.binary()) for c in (places, lengths, spelled)]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "places", "lengths", "words"])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = zstandard.ZstdDecompressor()
+        for batch in batches:
+            for block, places, lengths, spelled in zip(*batch.columns[1:], strict=True):
+                place = np.cumsum(_restore(places.as_py()), dtype=np.int64).astype(np.int32)
+                ends = np.concatenate([[0], np.cumsum(_restore(lengths.as_py()))]).astype(np.int32)
+                buffers = [pa.py_buffer(ends), pa.py_buffer(reader.decompress(spelled.as_py()))]
+                columns = [pa.StringArray.from_buffers(len(place), *buffers), pa.repeat(block, len(place)), pa.array(place)]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "block", "place"])
 
-    listed = blocks.mapInArrow(read, "word string, block long, place int")
-    parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return listed.repartition(parts, "word").sortWithinPartitions("word")
+    dealt = blocks.mapInArrow(deal, "part int, block long, places binary, lengths binary, words binary")
+    return dealt.repartitionById(parts, F.col("part")).mapInArrow(spell, "word string, block long, place int").sortWithinPartitions("word")
 
 
 def _encode_words(table: DataFrame, tokenizer: str) -> DataFrame:
@@ -219,31 +243,12 @@ def decode(encoded: DataFrame, tokenizer: str, tokens: str = "tokens") -> DataFr
     Ids beyond the vocabulary and null ones say nothing; bytes that aren't UTF-8 become U+FFFD. Null
     lists give empty texts. An input column called ``decoded`` is replaced.
     """
-    vocabulary = vocabulary_bytes(tokenizer)
-    kept = encoded.drop("decoded")
-    at = kept.columns.index(tokens)
-
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array([*vocabulary, b""], pa.large_binary())
-        for batch in batches:
-            for rows in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
-                lists = rows.column(at)
-                ids = lists.flatten().fill_null(len(vocabulary)).to_numpy()
-                ids = np.where((ids < 0) | (ids > len(vocabulary)), len(vocabulary), ids)
-                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())])
-                # The pieces of all texts lie in one buffer, end to end; a text is what lies between its ends.
-                joined = pieces.take(pa.array(ids))
-                ends = np.frombuffer(joined.buffers()[1], np.int64)[ends + joined.offset]
-                texts = pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(ends), joined.buffers()[2])
-                try:
-                    texts.validate(full=True)
-                except pa.ArrowInvalid:
-                    raw = texts.view(pa.large_binary()).to_pylist()
-                    texts = pa.array([t.decode("utf-8", "replace") for t in raw], pa.large_string())
-                texts = texts.cast(pa.string())
-                yield pa.RecordBatch.from_arrays([*rows.columns, texts], [*rows.schema.names, "decoded"])
-
-    return kept.mapInArrow(join_pieces, StructType([*kept.schema.fields, StructField("decoded", StringType())]))
+    # Bytes are written as the characters of Latin-1, and U+0100 stands between the pieces.
+    spelled = "\u0100".join(piece.decode("latin-1") for piece in vocabulary_bytes(tokenizer))
+    pieces = F.split(F.lit(spelled), "\u0100", -1)
+    joined = F.array_join(F.transform(tokens, lambda token: F.get(pieces, token)), "")
+    text = F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
+    return encoded.withColumn("decoded", F.coalesce(text, F.lit("")))
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
