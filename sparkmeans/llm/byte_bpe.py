@@ -33,7 +33,7 @@ from sparkmeans.llm.batches import by_size
 from sparkmeans.sources.tables import read_table
 
 #: Bytes of text in a block, and about how many words are answered at once.
-BLOCK_BYTES, ANSWERS = 16 << 20, 500_000
+BLOCK_BYTES, ANSWERS = 8 << 20, 200_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -77,21 +77,24 @@ def _blocks(words: DataFrame) -> DataFrame:
     They stay together in one column, so that both readers of the blocks share one shuffle.
     """
 
+    def packed(batch: pa.RecordBatch) -> bytes:
+        ids, lists, _ = batch.columns
+        coded = lists.flatten().dictionary_encode()
+        places = pa.array([_squeeze(coded.indices.to_numpy())], pa.binary())
+        columns = [ids, pc.list_value_length(lists), places, coded.dictionary]
+        columns = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+        content = pa.RecordBatch.from_arrays(columns, ["ids", "counts", "places", "words"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, content.schema) as stream:
+            stream.write_batch(content)
+        return zstandard.ZstdCompressor(level=1).compress(sink.getvalue())
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(by_size(batches, 2, BLOCK_BYTES)):
-            ids, lists, _ = batch.columns
-            coded = lists.flatten().dictionary_encode()
-            places = pa.array([_squeeze(coded.indices.to_numpy())], pa.binary())
-            columns = [ids, pc.list_value_length(lists), places, coded.dictionary]
-            columns = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-            content = pa.RecordBatch.from_arrays(columns, ["ids", "counts", "places", "words"])
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, content.schema) as stream:
-                stream.write_batch(content)
-            data = packer.compress(sink.getvalue())
-            yield pa.RecordBatch.from_pydict({"block": [(part << 32) + number], "data": [data]})
+            yield pa.RecordBatch.from_pydict({"block": [(part << 32) + number], "data": [packed(batch)]})
+            # Python workers outlive their tasks; what they no longer need goes back to the executor.
+            pa.default_memory_pool().release_unused()
 
     parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return words.mapInArrow(pack, "block long, data binary").repartition(parts, "block")
