@@ -30,15 +30,19 @@ SYLLABLES = {
     "latin": ["ba", "den", "fal", "gor", "hel", "ka", "lin", "mar", "nor", "pel", "ros", "sten", "tal", "ver", "wil", "zan"],
     "cyrillic": ["ба", "ден", "вол", "гор", "ка", "лин", "мар", "нов", "пел", "рос", "сан", "тал", "вер", "зан", "жук", "мил"],
 }
+#: A capitalized word, also with capitals, hyphens and apostrophes inside; a possessive 's is not part of it.
+NAME = r"(?=\p{Lu}[\p{L}'’-]{0,64}\p{Ll})\p{Lu}(?:\p{L}|['’-]\p{Lu}(?=\p{L}))+"
+#: Round millions in groups of three digits, and ranges of years, which look like phone numbers.
+NO_PHONE = r"(?![1-9]\d{0,2}[ .]\d00[ .]000(?!\d)|(?:19|20)\d\d[ .-](?:19|20)\d\d(?!\d))"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "secret": r"(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?![\p{L}\p{N}])",
     "card": r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
     "address": r"(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\p{N}])",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{8,15}(?!\d)",
+    "phone": NO_PHONE + r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{8,15}(?!\d)",
     "number": r"\d{3}-\d{2}-\d{4}(?!\d)",
-    "name": rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? {NAME}(?: {NAME})?",
 }
 #: A match begins where no word goes on. The card pattern's group is the only one.
 ENTITY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -58,7 +62,7 @@ def _script(value: Column) -> Column:
 def _identity(value: Column, kind: Column) -> Column:
     """What the spellings of one value share: letters and digits; for names the surname."""
     plain = F.lower(F.regexp_replace(value, r"[^+\p{L}\p{N}]", ""))
-    surname = F.lower(F.regexp_extract(value, r"(\p{L}+)$", 1))
+    surname = F.lower(F.regexp_replace(F.regexp_extract(value, r"(\S+)$", 1), r"\P{L}", ""))
     return F.when(kind == "name", surname).when(kind.isin("address", "email"), F.lower(value)).otherwise(plain)
 
 

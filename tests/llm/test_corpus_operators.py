@@ -276,6 +276,29 @@ def test_given_names_are_identities_of_their_own(spark):
     assert found["Mr Smith"] == ["Mr", found["Mr Bal Smith"][2]]
 
 
+def test_whole_names_are_replaced_and_plain_numbers_are_not(spark):
+    # Invented people and numbers.
+    texts = ["Mr McDonald's dog", "Frau Müller-Schmidt kam", "Mrs O'Brien left", "Mr Smith NASA"]
+    plain_numbers = ["10 000 000 people", "12 500 000 people", "2019-2020 2021", "call 030 123 4567 now"]
+    docs = spark.createDataFrame(list(enumerate(texts + plain_numbers)), DOCS)
+    found = [t for _, t, _ in plain(replace_personal_data(docs, "key"))]
+    for text, part in zip(found, ["Donald", "Schmidt", "Brien", "Smith"]):
+        assert part.lower() not in text.lower()
+    assert found[0].endswith("'s dog") and found[1].endswith(" kam") and found[2].endswith(" left")
+    assert found[3].endswith(" NASA") and found[4:7] == plain_numbers[:3] and found[7] != plain_numbers[3]
+
+
+def test_bpe_of_many_small_blocks_equals_that_of_one(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(byte_bpe, "ANSWERS", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(f"id {i}", " ".join(words(i % 40, i % 7)) + " \0 é") for i in range(120)]
+    docs = spark.createDataFrame(rows, "name string, text string").repartition(3)
+    found = byte_bpe.encode(docs, byte_bpe.read_tokenizer(path), doc_id="name")
+    tokenizer = Tokenizer.from_file(path)
+    assert plain(found) == sorted(((n, tokenizer.encode(t, add_special_tokens=False).ids) for n, t in rows), key=str)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
