@@ -15,8 +15,12 @@ needed, and each set uses its cheapest ones, in an order on which all sets
 agree: first those without very common n-grams, then those with the most
 n-grams. A passage that many texts share thus rarely fills a whole segment.
 
-What agrees on a segment forms groups; in each, the sets themselves are
-compared exactly, and only links that hold are followed.
+What agrees on a segment need not be similar. So every set has a sketch of
+about one bit for each n-gram: the parities of how many n-grams fall on each
+bit. Sets that differ in d elements differ in at most d bits, which rules out
+nearly all pairs that are no links and none that is. What is left forms groups;
+in each, the sets themselves are compared exactly, and only links that hold are
+followed.
 """
 
 from __future__ import annotations
@@ -44,6 +48,10 @@ SLOTS = 1 << 22
 SLOT_SHIFT = np.uint64(42)
 #: About how many n-grams the sets have that are compared at once.
 TASK_NGRAMS = 3_000_000
+#: Largest number of sets with the same key that are told apart by their sketches; more are all compared exactly.
+SKETCHED = 1000
+#: About how many n-grams the sets have whose sketches are compared at once (an eighth as many bytes).
+TASK_BITS = 100_000_000
 
 
 def most_different(a: int, b: int, percent: int) -> int:
@@ -97,27 +105,92 @@ def set_id(ngrams: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
+def parity_sketch(ngrams: np.ndarray) -> bytes:
+    """Parities of how many n-grams fall on each bit; there are 64 bits or the next power of two above their number."""
+    bits = max(64, 1 << (len(ngrams) - 1).bit_length())
+    falls = ((ngrams >> np.uint64(20)) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(falls, minlength=bits) & 1).astype(bool), bitorder="little").tobytes()
+
+
+class Sketches:
+    """Parity sketches of many sets, for comparing many pairs at once."""
+
+    def __init__(self, sketches: list[bytes], sizes: np.ndarray, percent: int) -> None:
+        self.sizes, self.percent = sizes, percent
+        self.words = np.frombuffer(b"".join(sketches), np.uint64)
+        self.widths = np.array([len(s) // 8 for s in sketches], np.int64)
+        self.begins = np.cumsum(self.widths) - self.widths
+
+    def _read(self, which: np.ndarray, width: int) -> np.ndarray:
+        """Sketches of ``width`` words or twice as many, which are folded to that width."""
+        steps = np.arange(width)
+        found = self.words[self.begins[which][:, None] + steps]
+        wide = np.flatnonzero(self.widths[which] > width)
+        found[wide] ^= self.words[self.begins[which[wide]][:, None] + width + steps]
+        return found
+
+    def may_link(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """False for pairs that differ in too many elements to be links."""
+        low, high = np.minimum(self.sizes[a], self.sizes[b]), np.maximum(self.sizes[a], self.sizes[b])
+        passed = 100 * low >= self.percent * high
+        allowed = (low + high) * (100 - self.percent) // (100 + self.percent)
+        widths = np.minimum(self.widths[a], self.widths[b])
+        # Below a similarity of one half, sketches may differ in width by more than one fold.
+        passed_widths = passed & (np.maximum(self.widths[a], self.widths[b]) <= 2 * widths)
+        for width in np.unique(widths[passed_widths]).tolist():
+            rows = np.flatnonzero(passed_widths & (widths == width))
+            for part in np.array_split(rows, len(rows) * width // (1 << 20) + 1):
+                bits = np.bitwise_count(self._read(a[part], width) ^ self._read(b[part], width))
+                passed[part] = bits.sum(axis=1, dtype=np.int64) <= allowed[part]
+        return passed
+
+
+def possible_links(groups: np.ndarray, sketches: Sketches) -> np.ndarray:
+    """For each row a row of its group, the same for all that possible links connect.
+
+    ``groups`` numbers the rows' groups from 0. In every step one row of each unfinished group
+    is compared with all those that nothing is connected with yet.
+    """
+    labels, compared = np.full(len(groups), -1), np.zeros(len(groups), bool)
+    rows, pivots = np.arange(len(groups)), np.empty(groups.max(initial=-1) + 1, np.int64)
+    while len(rows):
+        waiting = rows[~compared[rows]]
+        waiting = waiting[np.lexsort((labels[waiting] < 0, groups[waiting]))]
+        pivot = waiting[np.unique(groups[waiting], return_index=True)[1]]
+        labels[pivot] = np.where(labels[pivot] < 0, pivot, labels[pivot])
+        compared[pivot] = True
+        pivots[groups[pivot]] = pivot
+        free = rows[labels[rows] < 0]
+        against = pivots[groups[free]]
+        near = sketches.may_link(against, free)
+        labels[free[near]] = labels[against[near]]
+        unfinished = np.unique(groups[free[~near]])
+        rows = rows[np.isin(groups[rows], unfinished)]
+    return labels
+
+
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """Per text (id, n, set, hash); and per task the counters (slot, n) that stand out, with a null set."""
+    """Per text (id, n, set, hash, sketch); and per task the counters (slot, n) that stand out, with a null set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["id", "n", "set", "slot", "hash"], np.zeros(SLOTS, np.int32)
+        names, counts = ["id", "n", "set", "slot", "hash", "sketch"], np.zeros(SLOTS, np.int32)
         for batch in batches:
             sets = shingle_sets(batch.column(1), words)
             for ngrams in sets:
                 counts[(ngrams >> SLOT_SHIFT).astype(np.int64)] += 1
-            ids = [set_id(s) if len(s) else None for s in sets]
+            ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            columns = [batch.column(0), sizes, pa.array(ids, pa.int64()), pa.nulls(len(sets), pa.int64()), batch.column(2)]
+            sketches = pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary())
+            columns = [batch.column(0), sizes, ids, pa.nulls(len(sets), pa.int64()), batch.column(2), sketches]
             yield pa.RecordBatch.from_arrays(columns, names)
         mean = counts.mean()
         slots = np.flatnonzero(counts > 1 + mean + 5 * np.sqrt(mean))
         none = pa.nulls(len(slots), pa.int64())
-        columns = [none, pa.array(counts[slots].astype(np.int64)), none, pa.array(slots), none]
+        columns = [none, pa.array(counts[slots].astype(np.int64)), none, pa.array(slots), none, pa.nulls(len(slots), pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names)
 
     hashed = docs.select("id", "text", F.xxhash64("text").alias("hash"))
-    return hashed.mapInArrow(read, "id long, n long, set long, slot long, hash long")
+    return hashed.mapInArrow(read, "id long, n long, set long, slot long, hash long, sketch binary")
 
 
 def _costs(summaries: DataFrame) -> np.ndarray:
@@ -129,34 +202,49 @@ def _costs(summaries: DataFrame) -> np.ndarray:
 
 
 def _keys(docs: DataFrame, words: int, percent: int, costs: np.ndarray) -> DataFrame:
-    """(key, set, other): a set looked up under a key, or, where other isn't null, two sets that met in a task."""
+    """(key, set) for every key under which a set is looked up; a task gives each set once."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            ids, keys, seen = [], [], set()
+            ids, keys = [], []
             for ngrams in shingle_sets(batch.column(1), words):
                 if len(ngrams) and (own := set_id(ngrams)) not in seen:
                     seen.add(own)
                     cost = costs[(ngrams >> SLOT_SHIFT).astype(np.int64)]
                     keys.append(np.unique(segment_keys(ngrams, cost, percent)))
                     ids.append(np.full(len(keys[-1]), own, np.int64))
-            if not ids:
-                continue
-            key, owner = np.concatenate(keys).view(np.int64), np.concatenate(ids)
-            order = np.lexsort((owner, key))
-            key, owner = key[order], owner[order]
-            first = np.ones(len(key), bool)
-            first[1:] = key[1:] != key[:-1]
-            leader = owner[np.flatnonzero(first)][np.cumsum(first) - 1]
-            met = np.unique(np.stack([leader[~first], owner[~first]]), axis=1)
-            columns = [
-                pa.array(np.concatenate([key[first], met.sum(axis=0)])),
-                pa.array(np.concatenate([owner[first], met[0]])),
-                pa.concat_arrays([pa.nulls(int(first.sum()), pa.int64()), pa.array(met[1])]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "set", "other"])
-
-    return docs.mapInArrow(look_up, "key long, set long, other long")
+            if ids:
+                columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "set"])
+
+    return docs.mapInArrow(look_up, "key long, set long")
+
+
+def _candidates(keys: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
+    """(a, b) that connect all sets which share a key and may be similar by their sketches."""
+    same = Window.partitionBy("key")
+    met = keys.select("key", "set", F.count(F.lit(1)).over(same).alias("n"), F.min("set").over(same).alias("least"))
+    # Where too many sets share a key, each is a group of its own with the least of them.
+    crowded = F.col("n") > SKETCHED
+    met = met.where("n > 1").select("key", "set", F.when(crowded, F.col("set")).alias("own"), F.when(crowded, F.col("least")).alias("least"))
+    groups = met.groupBy("key", "own").agg(F.sort_array(F.collect_set("set")).alias("sets"), F.first("least").alias("least"))
+    groups = stored(groups.where("own <> least or size(sets) > 1").select("sets", "least").distinct(), "groups")
+
+    sketches = summaries.where("set is not null").select("set", "n", "sketch").dropDuplicates(["set"])
+    members = groups.where("least is null").select(F.xxhash64("sets").alias("group"), F.explode("sets").alias("set"))
+    tasks = int((members.join(sketches.select("set", "n"), "set").agg(F.sum("n")).first()[0] or 0) // TASK_BITS) + 1
+    parallel = max(tasks, keys.sparkSession.sparkContext.defaultParallelism)
+    members = members.join(sketches, "set").withColumn("task", F.pmod("group", F.lit(parallel)))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        groups = np.unique(rows["group"].to_numpy(), return_inverse=True)[1]
+        labels = possible_links(groups, Sketches(rows["sketch"].tolist(), rows["n"].to_numpy(), percent))
+        ids, joined = rows["set"].to_numpy(), labels != np.arange(len(rows))
+        return pd.DataFrame({"a": ids[labels[joined]], "b": ids[joined]}).drop_duplicates()
+
+    near = members.groupBy("task").applyInPandas(compare, "a long, b long")
+    return near.union(groups.where("least is not null").select("least", F.col("sets")[0]))
 
 
 def links(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, percent: int) -> np.ndarray:
@@ -210,10 +298,8 @@ def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
 
 def similar_sets(docs: DataFrame, summaries: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, component) of the sets that have links, from docs (id, text) and their summaries."""
-    leader = F.first("set").over(Window.partitionBy("key").orderBy("set"))
-    keys = _keys(docs, words, percent, _costs(summaries)).withColumn("leader", leader)
-    near = keys.select(F.when(F.col("other").isNull(), F.col("leader")).otherwise(F.col("other")).alias("a"), F.col("set").alias("b"))
-    groups = connected_components(near)
+    keys = _keys(docs, words, percent, _costs(summaries))
+    groups = connected_components(_candidates(keys, summaries, percent))
 
     # Ids may be null or shared by different texts, so a text is fetched by its hash, too.
     one = F.min(F.struct("id", "hash")).alias("one")
