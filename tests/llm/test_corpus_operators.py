@@ -15,7 +15,7 @@ from sparkmeans.llm.chat_format import rotate_perspectives
 from sparkmeans.llm.decontaminate import benchmark_passages
 from sparkmeans.llm.exact_dedup import exact_duplicates
 from sparkmeans.llm.licenses import full_texts, license_files
-from sparkmeans.llm.ngram_join import ngram_components
+from sparkmeans.llm.ngram_join import Sketches, ngram_components, parity_sketch, possible_links
 from sparkmeans.llm.separator_scan import scan_separators, token_file_blocks
 from sparkmeans.llm.surrogates import replace_personal_data
 from sparkmeans.llm.url_filter import SITE_RULES, judge_urls, rule_table
@@ -77,6 +77,33 @@ def test_ngram_components_equal_those_of_all_pairs(spark):
     assert plain(ngram_components(spark.createDataFrame(rows, DOCS))) == sorted(expected, key=str)
 
 
+def test_sketches_rule_out_no_link_and_most_other_pairs():
+    draw = np.random.default_rng(8)
+    sets, groups = [], []
+    for group in range(40):
+        size = int(draw.integers(1, 700))
+        first = draw.integers(0, 1 << 63, size, dtype=np.uint64)
+        for changed in (0.0, 0.05, 0.12, 0.25, 1.0):
+            new = int(size * changed)
+            more = draw.integers(0, 1 << 63, new + int(draw.integers(0, size // 4 + 1)), dtype=np.uint64)
+            sets.append(np.unique(np.concatenate([first[new:], more])))
+            groups.append(group)
+    kept = [i for i, s in enumerate(sets) if len(s)]
+    sets, groups = [sets[i] for i in kept], np.array([groups[i] for i in kept])
+    sketches = Sketches([parity_sketch(s) for s in sets], np.array([len(s) for s in sets]), 75)
+    a, b = map(np.ravel, np.indices((len(sets), len(sets))))
+    shared = np.array([len(np.intersect1d(sets[i], sets[j])) for i, j in zip(a, b, strict=True)])
+    links = 100 * shared >= 75 * (sketches.sizes[a] + sketches.sizes[b] - shared)
+    passed = sketches.may_link(a, b)
+    assert passed[links].all()
+    large = np.minimum(sketches.sizes[a], sketches.sizes[b]) > 50
+    assert not passed[large & (shared == 0)].any()
+    labels = possible_links(groups, sketches)
+    within = passed & (groups[a] == groups[b])
+    assert (labels[a[within]] == labels[b[within]]).all()
+    assert (groups[labels] == groups).all()
+
+
 def test_ngram_components_of_texts_that_share_an_id_or_have_none(spark):
     rows = [(i, " ".join(words(40, n * 100))) for n, i in enumerate([5] * 12 + [None] * 12)]
     rows += [(100 + n, text + " more") for n, (_, text) in enumerate(rows)]
