@@ -156,20 +156,34 @@ def _points(spark: SparkSession, root: str, source: str, features: list[str] | N
     return pts, features, df
 
 
-def _start(spark: SparkSession, root: str, setting, pts: DataFrame, names, raw: DataFrame, dims: int) -> KMeansModel:
-    """The run's start set: a stored set, or the seeded draw within numeric or text bounds."""
+def _starts(spark: SparkSession, root: str, group: list, pts: DataFrame, names, raw: DataFrame, dims: int) -> list[KMeansModel]:
+    """Every run's start set: a stored set, or the seeded draw within numeric or text bounds.
+
+    The points are read at most once for each kind of bounds, however many runs draw within them.
+    """
     from sparkmeans.plans.common import stored_start_set
 
-    k = setting["k"]
-    seed = setting["seed"] if setting["seed"] is not None else DEFAULT_SEED
-    if setting["init_set_id"] is not None:
-        return stored_start_set(spark, root, setting["init_set_id"], names)
-    if (setting["bounds_order"] or "numeric").strip().lower() == "text" and len(names) == dims:
-        text = raw.select(*[F.col(c).cast("string").alias(c) for c in names])
-        usable = F.array(*[F.when(is_finite(parse_float_cell(c)), F.lit(1)) for c in names])
-        bounds = km.text_bounds(text.where(all_present(usable)), names)
-        return km.model_from_coordinates(km.random_centroids(bounds, k, seed), names)
-    return km.start_model(pts, k, dims, seed, names if len(names) == dims else ())
+    known = names if len(names) == dims else ()
+    drawn: dict[bool, list[int]] = {True: [], False: []}
+    starts: dict[int, KMeansModel] = {}
+    for i, setting in enumerate(group):
+        if setting["init_set_id"] is not None:
+            starts[i] = stored_start_set(spark, root, setting["init_set_id"], names)
+        else:
+            text = (setting["bounds_order"] or "numeric").strip().lower() == "text" and len(names) == dims
+            drawn[text].append(i)
+    for text, runs in drawn.items():
+        if not runs:
+            continue
+        if text:
+            cells = raw.select(*[F.col(c).cast("string").alias(c) for c in names])
+            usable = F.array(*[F.when(is_finite(parse_float_cell(c)), F.lit(1)) for c in names])
+            bounds = km.text_bounds(cells.where(all_present(usable)), names)
+        else:
+            bounds = km.feature_bounds(pts, dims)
+        draws = [(group[i]["k"], DEFAULT_SEED if group[i]["seed"] is None else group[i]["seed"]) for i in runs]
+        starts.update(zip(runs, km.start_models(bounds, draws, known)))
+    return [starts[i] for i in range(len(group))]
 
 
 def run_group(spark: SparkSession, root: str, group: list, folder: str) -> list[tuple]:
@@ -187,7 +201,7 @@ def run_group(spark: SparkSession, root: str, group: list, folder: str) -> list[
     try:
         with km.held_features(pts, num_partitions=max(g["partitions_number"] for g in group)) as feats:
             dims = require_usable(feats, first["source"])
-            starts = [_start(spark, root, g, feats, names, raw, dims) for g in group]
+            starts = _starts(spark, root, group, feats, names, raw, dims)
             models = km.lloyd_many(feats, starts, [g["iterations"] for g in group], trace=True, source=first["source"])
         for g, model in zip(group, models):
             out = f"{folder}/run_id={g['run_id']}"
