@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmeans.operators import kmeans as km
 from sparkmeans.operators.model import KMeansModel
-from sparkmeans.plans import settings
+from sparkmeans.plans import encounters, settings
 
 # Made-up points with ties, missing and non-finite values and uneven lengths.
 POINTS = [
@@ -50,6 +50,15 @@ def write_shapes(spark, root):
     table.write.parquet(f"{root}/shape_points.parquet")
 
 
+def test_encounter_costs_prepare_their_points_once(spark, tmp_path, bounded):
+    cells = [F.col("id").cast("string").alias(c) for c in encounters.FEATURE_COLUMNS]
+    rows = spark.range(30).select(F.col("id").alias("encounter_id"), F.current_timestamp().alias("recorded_at"), *cells)
+    rows.write.parquet(f"{tmp_path}/encounters.parquet")
+    costs = encounters.encounter_cost_by_k(spark, str(tmp_path), range(1, 3), 2)
+    assert [r["n_assigned"] for r in costs.collect()] == [30, 30]
+    assert bounded == [True]
+
+
 def test_runs_over_one_source_share_its_bounds(spark, tmp_path, bounded):
     write_shapes(spark, tmp_path)
     run = {"source": "shape_points", "feature_columns": ["x", "y"], "label_column": "class", "iterations": 0}
