@@ -177,17 +177,10 @@ def kmeans_stop_when_unchanged(spark: SparkSession, root: str, max_iterations: i
 def choose_k_cost_curve(spark: SparkSession, root: str, ks: range = range(1, 11), iterations: int = 20) -> DataFrame:
     """Final cost and empty clusters for each k, all k fitted together, one scan per update."""
     pts = shape_points(shape_rows(spark, root))
-    bounds = km.feature_bounds(pts, 2).persist()
-    try:
-        starts = [km.model_from_coordinates(km.random_centroids(bounds, k, SEED), COORDS) for k in ks]
-    finally:
-        bounds.unpersist()
-    models = km.lloyd_many(pts, starts, iterations)
-    stats = km._stats_many(pts, models, FEATURES)
-    data = []
-    for k, m, st in zip(ks, models, stats):
-        s = km._iteration_stats(iterations, m, st)
-        data.append((k, float(s.cost), s.n_empty))
+    with km.held_features(pts) as feats:
+        starts = km.start_models(km.feature_bounds(feats, 2), [(k, SEED) for k in ks], COORDS)
+        models = km.lloyd_many(feats, starts, iterations, trace=True)
+    data = [(k, float(m.final_stats.cost), m.final_stats.n_empty) for k, m in zip(ks, models)]
     return spark.createDataFrame(data, "k int, cost double, n_empty int")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmeans.operators import kmeans as km
 from sparkmeans.operators.model import KMeansModel
-from sparkmeans.plans import encounters, settings
+from sparkmeans.plans import encounters, settings, shapes
 
 # Made-up points with ties, missing and non-finite values and uneven lengths.
 POINTS = [
@@ -50,6 +50,13 @@ def write_shapes(spark, root):
     table.write.parquet(f"{root}/shape_points.parquet")
 
 
+def test_cost_curve_prepares_its_points_once(spark, tmp_path, bounded):
+    write_shapes(spark, tmp_path)
+    curve = shapes.choose_k_cost_curve(spark, str(tmp_path), range(1, 4), 3)
+    assert [r["k"] for r in curve.orderBy("k").collect()] == [1, 2, 3]
+    assert bounded == [True]
+
+
 def test_encounter_costs_prepare_their_points_once(spark, tmp_path, bounded):
     cells = [F.col("id").cast("string").alias(c) for c in encounters.FEATURE_COLUMNS]
     rows = spark.range(30).select(F.col("id").alias("encounter_id"), F.current_timestamp().alias("recorded_at"), *cells)
