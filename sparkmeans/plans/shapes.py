@@ -375,28 +375,27 @@ def cluster_stability(spark: SparkSession, root: str, seeds: tuple[int, ...] = S
     """Agreement of planar clusterings started from different seeds (k = 5, 50 updates).
 
     All seeds are fitted together, one scan per update. Each point is then
-    labelled by every model in one projection, and one aggregate counts
+    labelled by every model in one projection, and aggregates count
     points per (pair of seeds, cluster, cluster); the adjusted Rand index of
     each pair follows from that small table. Points left unassigned by a
     model are left out of that model's pairs.
     """
-    pts = shape_points(shape_rows(spark, root)).select("point_id", FEATURES)
-    bounds = km.feature_bounds(pts, 2).persist()
-    try:
-        starts = [km.model_from_coordinates(km.random_centroids(bounds, K, s), COORDS) for s in seeds]
-    finally:
-        bounds.unpersist()
-    models = km.lloyd_many(pts, starts, ITERATIONS, trace=True)
-    labelled = pts.select(*[km.nearest_struct(m)["cluster_id"].alias(f"c{i}") for i, m in enumerate(models)])
+    pts = shape_points(shape_rows(spark, root)).select(FEATURES)
+    with km.held_features(pts) as feats:
+        starts = km.start_models(km.feature_bounds(feats, 2), [(K, s) for s in seeds], COORDS)
+        models = km.lloyd_many(feats, starts, ITERATIONS, trace=True)
+    labels = [km.nearest_struct(m)["cluster_id"].alias(f"c{i}") for i, m in enumerate(models)]
+    # Points that all models label alike are counted before they are spread over the pairs.
+    labelled = pts.select(*labels).groupBy(*[f"c{i}" for i in range(len(models))]).agg(F.count(F.lit(1)).alias("points"))
     pairs = [(a, b) for a in range(len(seeds)) for b in range(a + 1, len(seeds))]
     per_pair = F.array(
         *[F.struct(F.lit(p).alias("pair"), F.col(f"c{a}").alias("a"), F.col(f"c{b}").alias("b")) for p, (a, b) in enumerate(pairs)]
     )
     cells = (
-        labelled.select(F.inline(per_pair))
+        labelled.select("points", F.inline(per_pair))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .groupBy("pair", "a", "b")
-        .agg(F.count(F.lit(1)).cast("double").alias("nij"))
+        .agg(F.sum("points").cast("double").alias("nij"))
     )
     scores = common.pairwise_adjusted_rand(cells)
     costs = [float(m.final_stats.cost) for m in models]

@@ -57,6 +57,13 @@ def test_cost_curve_prepares_its_points_once(spark, tmp_path, bounded):
     assert bounded == [True]
 
 
+def test_stability_prepares_its_points_once(spark, tmp_path, bounded):
+    write_shapes(spark, tmp_path)
+    pair = shapes.cluster_stability(spark, str(tmp_path), (3, 3)).first()
+    assert (pair["adjusted_rand_index"], pair["n_points"]) == (1.0, 40)
+    assert bounded == [True]
+
+
 def test_encounter_costs_prepare_their_points_once(spark, tmp_path, bounded):
     cells = [F.col("id").cast("string").alias(c) for c in encounters.FEATURE_COLUMNS]
     rows = spark.range(30).select(F.col("id").alias("encounter_id"), F.current_timestamp().alias("recorded_at"), *cells)
