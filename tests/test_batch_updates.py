@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmeans.operators import kmeans as km
 from sparkmeans.operators.model import KMeansModel
+from sparkmeans.operators.seeding import _with_cost
 from sparkmeans.plans import encounters, settings, shapes
 
 # Made-up points with ties, missing and non-finite values and uneven lengths.
@@ -36,6 +37,13 @@ def test_sums_of_several_models_equal_the_expressions(points):
         }
 
 
+def test_seeding_costs_equal_the_expressions(points):
+    costs = _with_cost(points, MODELS[0].centroids)
+    distance = km.nearest_struct(MODELS[0])["distance"]
+    assert costs.where(~F.col("cost").eqNullSafe(distance * distance)).count() == 0
+    assert costs.where("cost IS NOT NULL").count() == 15
+
+
 @pytest.fixture
 def bounded(monkeypatch):
     """The points of every search for bounds, with whether they were stored at that time."""
