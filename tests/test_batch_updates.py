@@ -44,6 +44,21 @@ def test_seeding_costs_equal_the_expressions(points):
     assert costs.where("cost IS NOT NULL").count() == 15
 
 
+def test_an_update_of_many_small_partitions_takes_few_tasks(spark, points):
+    scattered = points.repartition(60).persist()
+    scattered.count()
+    sc = spark.sparkContext
+    sc.setJobGroup("one update", "one update")
+    try:
+        km._stats_many(scattered, MODELS, "features")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        scattered.unpersist()
+    tracker = sc.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("one update") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 2 * sc.defaultParallelism for s in stages)
+
+
 @pytest.fixture
 def bounded(monkeypatch):
     """The points of every search for bounds, with whether they were stored at that time."""
