@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmeans.llm.batches import by_size
 from sparkmeans.llm.components import connected_components
 from sparkmeans.llm.storage import stored
 from sparkmeans.llm.word_hashes import mix, shingle_sets
@@ -46,6 +47,8 @@ SPARE = 1.4
 #: Counters of the n-gram frequency sketch.
 SLOTS = 1 << 22
 SLOT_SHIFT = np.uint64(42)
+#: Bits of the filter by which texts are found that may be candidates, kept in whole numbers of 64 bits.
+FILTER_BITS = 1 << 25
 #: About how many n-grams the sets have that are compared at once.
 TASK_NGRAMS = 3_000_000
 #: Largest number of sets with the same key that are told apart by their sketches; more are all compared exactly.
@@ -174,7 +177,7 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts = ["id", "n", "set", "slot", "hash", "sketch"], np.zeros(SLOTS, np.int32)
-        for batch in batches:
+        for batch in by_size(batches, 1):
             sets = shingle_sets(batch.column(1), words)
             for ngrams in sets:
                 counts[(ngrams >> SLOT_SHIFT).astype(np.int64)] += 1
@@ -206,7 +209,7 @@ def _keys(docs: DataFrame, words: int, percent: int, costs: np.ndarray) -> DataF
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in by_size(batches, 1):
             ids, keys = [], []
             for ngrams in shingle_sets(batch.column(1), words):
                 if len(ngrams) and (own := set_id(ngrams)) not in seen:
@@ -296,6 +299,18 @@ def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.groupBy("task").applyInPandas(compare, "a long, b long")
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``hash`` is among the ``wanted`` ones, and few others, found without moving any of them.
+
+    Every task gets one bit for each remainder of a hash, however many hashes are wanted.
+    """
+    at = F.shiftright(F.pmod("hash", F.lit(FILTER_BITS)), 6)
+    place = F.pmod("hash", F.lit(64)).cast("int")
+    bits = wanted.select(at.alias("_at"), F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("_bit"))
+    bits = F.broadcast(bits.groupBy("_at").agg(F.bit_or("_bit").alias("_bits")))
+    return rows.join(bits, at == F.col("_at")).where(F.getbit("_bits", place) == 1).drop("_at", "_bits")
+
+
 def similar_sets(docs: DataFrame, summaries: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, component) of the sets that have links, from docs (id, text) and their summaries."""
     keys = _keys(docs, words, percent, _costs(summaries))
@@ -308,7 +323,8 @@ def similar_sets(docs: DataFrame, summaries: DataFrame, words: int, percent: int
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / TASK_NGRAMS).alias("parts"))
     members = stored(members.join(sizes, "component"), "members")
     tasks = int((members.agg(F.sum("n")).first()[0] or 0) // TASK_NGRAMS) + 1
-    hashed = docs.select(F.col("id").alias("doc"), "text", F.xxhash64("text").alias("doc_hash"))
+    hashed = docs.select(F.col("id").alias("doc"), "text", F.xxhash64("text").alias("hash"))
+    hashed = possible_matches(hashed, members).withColumnRenamed("hash", "doc_hash")
     texts = members.join(hashed, F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("doc_hash")))
     texts = stored(texts.select("component", "set", "parts", "text"), "candidates")
 

@@ -15,7 +15,7 @@ from sparkmeans.llm.chat_format import rotate_perspectives
 from sparkmeans.llm.decontaminate import benchmark_passages
 from sparkmeans.llm.exact_dedup import exact_duplicates
 from sparkmeans.llm.licenses import full_texts, license_files
-from sparkmeans.llm.ngram_join import Sketches, ngram_components, parity_sketch, possible_links
+from sparkmeans.llm.ngram_join import Sketches, ngram_components, parity_sketch, possible_links, possible_matches
 from sparkmeans.llm.separator_scan import scan_separators, token_file_blocks
 from sparkmeans.llm.surrogates import replace_personal_data
 from sparkmeans.llm.url_filter import SITE_RULES, judge_urls, rule_table
@@ -104,6 +104,16 @@ def test_sketches_rule_out_no_link_and_most_other_pairs():
     assert (groups[labels] == groups).all()
 
 
+def test_texts_to_compare_are_found_without_moving_the_others(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) hash")
+    found = possible_matches(rows, rows.where("id % 100 = 0"))
+    ids = {r["id"] for r in found.collect()}
+    assert found.columns == rows.columns
+    assert ids >= set(range(0, 20_000, 100)) and len(ids) < 210
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_ngram_components_of_texts_that_share_an_id_or_have_none(spark):
     rows = [(i, " ".join(words(40, n * 100))) for n, i in enumerate([5] * 12 + [None] * 12)]
     rows += [(100 + n, text + " more") for n, (_, text) in enumerate(rows)]
