@@ -22,10 +22,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from sparkmeans.llm.batches import by_size
+from sparkmeans.llm.storage import stored
 from sparkmeans.sources.tables import read_table
 
 #: Most labelled texts of either kind that a model is fitted to, and bytes of the ordinary dictionary.
@@ -38,6 +40,8 @@ LEAD = b"the quick brown fox jumps over the lazy dog 0123456789"
 #: Successive windows of a word: at most 64 bytes each, cut between characters where there are any.
 WINDOW = re.compile(rb"(?s:.{1,64}(?![\x80-\xBF])|.{1,64})")
 CELLS = 10 * 256
+#: A whole text's share of words; so many texts' shares can be added up as 64-bit numbers.
+SHARE = 1 << 48
 
 
 @dataclass
@@ -95,27 +99,100 @@ class Model:
     width: float
 
 
-def _parts(word: bytes) -> list[bytes]:
-    word = b" " + word + b" "
-    return [word[i : i + PART] for i in range(len(word) - PART + 1)]
-
-
-def _typical_text(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> bytes:
-    """What toxic texts hold more often than ordinary ones, the most frequent last."""
-    inside = Counter(p for text in toxic for p in {p for w in set(text) for p in _parts(w)})
-    outside = Counter(p for text in ordinary for p in {p for w in set(text) for p in _parts(w)})
-    typical = {
-        part
-        for part, n in inside.items()
-        if n > 1 and math.log(n / len(toxic) * (len(ordinary) + 1) / (outside[part] + 0.5)) * math.sqrt(n) >= TYPICAL
-    }
-    pieces: Counter[bytes] = Counter()
-    for text in toxic:
-        for word in set(text):
-            hits = [i for i, part in enumerate(_parts(word)) if part in typical]
-            if hits:
-                pieces[(b" " + word + b" ")[hits[0] : hits[-1] + PART]] += 1
-    return b"".join(piece for piece, _ in reversed(pieces.most_common(1500)))
+def _windows_of(text: bytes) -> list[bytes]:
+    return [w for word in text.split() for w in WINDOW.findall(word)]
+
+
+def _parts(padded: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the word parts of a text begin, and each part's bytes as one number; words stand between spaces."""
+    data = np.frombuffer(padded, np.uint8)
+    size = max(0, len(data) - PART + 1)
+    codes, inside = np.zeros(size, np.int64), np.ones(size, bool)
+    for i in range(PART):
+        codes = (codes << 8) | data[i : i + size]
+        if 0 < i < PART - 1:
+            inside &= data[i : i + size] != 32
+    begins = np.flatnonzero(inside)
+    return begins, codes[begins]
+
+
+def _part_counts(texts: DataFrame) -> DataFrame:
+    """In how many texts of each kind and fold a word part occurs: (part, toxic, fold, n), to be added up."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 0):
+            held: dict[tuple[int, int], list[np.ndarray]] = {}
+            for words, toxic, fold in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault((toxic, fold), []).append(np.unique(_parts(b" " + words + b" ")[1]))
+            for (toxic, fold), parts in held.items():
+                part, n = np.unique(np.concatenate(parts), return_counts=True)
+                kind = [pa.array(np.full(len(part), value, np.int32)) for value in (toxic, fold)]
+                yield pa.RecordBatch.from_arrays([pa.array(part), *kind, pa.array(n)], ["part", "toxic", "fold", "n"])
+
+    return texts.select("words", "toxic", "fold").mapInArrow(count, "part long, toxic int, fold int, n long")
+
+
+def _typical_parts(texts: DataFrame, sizes: dict[tuple[int, int], int]) -> list[np.ndarray]:
+    """Parts that toxic texts hold much more often than ordinary ones: in either fold, and in both."""
+
+    def number(toxic: int, folds: tuple[int, ...]) -> F.Column:
+        return F.sum(F.when((F.col("toxic") == toxic) & F.col("fold").isin(*folds), F.col("n")).otherwise(0))
+
+    learnt = [(0,), (1,), (0, 1)]
+    counts = _part_counts(texts).groupBy("part").agg(
+        *[number(toxic, folds).alias(f"n{toxic}_{i}") for i, folds in enumerate(learnt) for toxic in (0, 1)]
+    )
+    typical = []
+    for i, folds in enumerate(learnt):
+        ordinary, toxic = (sum(sizes.get((kind, fold), 0) for fold in folds) for kind in (0, 1))
+        inside, outside = F.col(f"n1_{i}"), F.col(f"n0_{i}")
+        weight = F.log(inside / toxic * (ordinary + 1) / (outside + 0.5)) * F.sqrt(inside)
+        typical.append(((inside > 1) & (weight >= TYPICAL)).alias(f"typical_{i}"))
+    found = counts.select("part", *typical).where("typical_0 or typical_1 or typical_2").toArrow()
+    return [np.sort(found["part"].to_numpy()[found[f"typical_{i}"].to_numpy()]) for i in range(len(learnt))]
+
+
+def _typical_texts(texts: DataFrame, sizes: dict[tuple[int, int], int]) -> list[bytes]:
+    """What toxic texts hold more often than ordinary ones, the most frequent last: in either fold, and in both."""
+    typical = _typical_parts(texts, sizes)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 0):
+            pieces: Counter[tuple[int, bytes]] = Counter()
+            for words, fold in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                padded = b" " + words + b" "
+                begins, codes = _parts(padded)
+                spaces = np.flatnonzero(np.frombuffer(padded, np.uint8) == 32)
+                for which in (fold, 2):
+                    known = np.append(typical[which], -1)
+                    hits = begins[known[np.searchsorted(typical[which], codes)] == codes]
+                    word, first = np.unique(np.searchsorted(spaces, hits + 1), return_index=True)
+                    last = np.append(first, len(hits))[1:] - 1
+                    ends = zip(spaces[word - 1], spaces[word], hits[first], hits[last] + PART, strict=True)
+                    of_word = {padded[begin:end]: padded[start:stop] for begin, end, start, stop in ends}
+                    pieces.update((which, piece) for piece in of_word.values())
+            columns = [pa.array([w for w, _ in pieces], pa.int32()), pa.array([p for _, p in pieces], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(pieces.values(), pa.int64())], ["which", "piece", "n"])
+
+    cuts = texts.where("toxic = 1").select("words", "fold").mapInArrow(cut, "which int, piece binary, n long")
+    cuts = stored(cuts.groupBy("which", "piece").agg(F.sum("n").alias("n")), "pieces")
+    best = [cuts.where(F.col("which") == i).orderBy(F.desc("n"), "piece").limit(1500).collect() for i in range(len(typical))]
+    return [b"".join(bytes(row["piece"]) for row in reversed(rows)) for rows in best]
+
+
+def _cells(texts: DataFrame, ordinary: bytes, typical: list[bytes]) -> DataFrame:
+    """(toxic, cells) of each text, by dictionaries made of the other fold; cells are 16-bit numbers."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = [Windows(ordinary, typical[1]), Windows(ordinary, typical[0])]
+        for batch in by_size(batches, 0):
+            for fold in (0, 1):
+                rows = batch.filter(pc.equal(batch.column(2), fold))
+                split = [words.split(b" ") for words in rows.column(0).to_pylist()]
+                cells = [found.astype(np.int16).tobytes() for found in _shares(windows[fold], split)]
+                yield pa.RecordBatch.from_arrays([rows.column(1), pa.array(cells, pa.binary())], ["toxic", "cells"])
+
+    return texts.select("words", "toxic", "fold").mapInArrow(measure, "toxic int, cells binary")
 
 
 def _shares(windows: Windows, texts: list[list[bytes]]) -> list[np.ndarray]:
@@ -125,33 +202,85 @@ def _shares(windows: Windows, texts: list[list[bytes]]) -> list[np.ndarray]:
     return [np.array([cell[w] for w in text], np.int64) for text in texts]
 
 
-def fit(texts: list[str], toxic: list[bool]) -> Model | None:
-    """A model of labelled texts, or None if one of the kinds is missing."""
-    split = [[w for word in (t or "").lower().encode().split() for w in WINDOW.findall(word)] for t in texts]
-    kinds = [[t for t, y in zip(split, toxic, strict=True) if y == kind and t] for kind in (False, True)]
-    if min(map(len, kinds)) < 2:
+def _cell_counts(cells: DataFrame) -> np.ndarray:
+    """For either kind the sum of its texts' shares of words in each cell.
+
+    Shares are added up as whole numbers, so that the order of the texts makes no difference.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, CELLS), np.int64)
+        for batch in batches:
+            for toxic, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts = np.bincount(np.frombuffer(found, np.int16), minlength=CELLS)
+                sums[toxic] += np.rint(counts / counts.sum() * SHARE).astype(np.int64)
+        toxic, cell = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(toxic), pa.array(cell), pa.array(sums[toxic, cell])], ["toxic", "cell", "n"])
+
+    found = cells.mapInArrow(add, "toxic long, cell long, n long").groupBy("toxic", "cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((2, CELLS))
+    counts[found["toxic"].to_numpy(), found["cell"].to_numpy()] = found["n"].to_numpy() / SHARE
+    return counts
+
+
+def _sums(cells: DataFrame, evidence: np.ndarray) -> list[np.ndarray]:
+    """Every text's sum of evidence, by kind."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [evidence[np.frombuffer(found, np.int16)].sum() for found in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.float64())], ["toxic", "total"])
+
+    found = cells.mapInArrow(add, "toxic int, total double").toArrow()
+    return [found["total"].to_numpy()[found["toxic"].to_numpy() == kind] for kind in (0, 1)]
+
+
+def fit_texts(labelled: DataFrame) -> Model | None:
+    """A model of labelled texts (place, toxic, text), or None if one of the kinds is missing.
+
+    ``toxic`` is 0 or 1, and ``place`` puts the texts in order. They are read by Spark's tasks; only
+    the dictionaries, counts and one number for each text are brought together.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 2):
+            words = [b" ".join(_windows_of(text)) for text in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(words, pa.binary())], ["place", "toxic", "words"])
+
+    lowered = F.lower(F.coalesce("text", F.lit(""))).cast("binary")
+    texts = labelled.select("place", F.col("toxic").cast("int").alias("toxic"), lowered.alias("text"))
+    texts = stored(texts.mapInArrow(split, "place long, toxic int, words binary"), "labelled").where("length(words) > 0")
+    line = Window.partitionBy("toxic").orderBy("place")
+    before = F.coalesce(F.sum(F.length("words") + 1).over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    folds = texts.select("toxic", "place", ((F.row_number().over(line) - 1) % 2).alias("fold"), before.alias("before"))
+    texts = texts.join(F.broadcast(stored(folds, "folds")), ["toxic", "place"])
+    sizes = {(r["toxic"], r["fold"]): r["count"] for r in texts.groupBy("toxic", "fold").count().collect()}
+    if min(sizes.get((kind, 1), 0) for kind in (0, 1)) < 1:
         return None
-    ordinary = b" ".join(b" ".join(t) for t in kinds[0])[:ORDINARY_BYTES]
-    counts, cells = np.zeros((2, CELLS)), ([], [])
-    for fold in (0, 1):
-        learnt = [[t for i, t in enumerate(k) if i % 2 == fold] for k in kinds]
-        windows = Windows(ordinary, _typical_text(learnt[1], learnt[0]))
-        for kind in (0, 1):
-            for found in _shares(windows, [t for i, t in enumerate(kinds[kind]) if i % 2 != fold]):
-                counts[kind] += np.bincount(found, minlength=CELLS) / len(found)
-                cells[kind].append(found)
+    first = texts.where((F.col("toxic") == 0) & (F.col("before") < ORDINARY_BYTES)).orderBy("place")
+    first = first.select(F.substring("words", 1, ORDINARY_BYTES).alias("words")).collect()
+    ordinary = b" ".join(bytes(row["words"]) for row in first)[:ORDINARY_BYTES]
+    typical = _typical_texts(texts, sizes)
+    cells = stored(_cells(texts, ordinary, typical), "cells")
+    counts = _cell_counts(cells)
     prior = counts.sum(axis=0) / counts.sum()
     rates = (counts + 2 * prior) / (counts.sum(axis=1, keepdims=True) + 2)
     ratio = np.log(np.maximum(rates[1], 1e-12) / np.maximum(rates[0], 1e-12))
     hit = (ratio > 1.5) & (prior > 0)
     missed = math.log((1 - rates[1][hit].sum()) / (1 - rates[0][hit].sum()))
     evidence = np.where(hit, ratio, missed)
-    sums = [np.array([evidence[c].sum() for c in kind]) for kind in cells]
+    sums = _sums(cells, evidence)
     limits = np.unique(np.concatenate([*sums, [0.0]]))
     wrong = [(sums[0] >= limit).sum() + (sums[1] < limit).sum() for limit in limits]
     best = int(np.argmin(wrong))
     limit = float(limits[best] + limits[max(0, best - 1)]) / 2
-    return Model(ordinary, _typical_text(kinds[1], kinds[0]), evidence, limit, 2.0)
+    return Model(ordinary, typical[2], evidence, limit, 2.0)
+
+
+def fit(texts: list[str], toxic: list[bool]) -> Model | None:
+    """A model of labelled texts at hand, or None if one of the kinds is missing."""
+    rows = [(place, int(kind), text) for place, (text, kind) in enumerate(zip(texts, toxic, strict=True))]
+    return fit_texts(SparkSession.active().createDataFrame(rows, "place long, toxic int, text string"))
 
 
 def score_toxicity(docs: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
@@ -168,7 +297,7 @@ def score_toxicity(docs: DataFrame, model: Model | None, text: str = "text") ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(model.ordinary, model.toxic)
-        for batch in batches:
+        for batch in by_size(batches, at, 8 << 20):
             words = pc.ascii_split_whitespace(batch.column(at).cast(pa.binary()).cast(pa.string()))
             coded = words.flatten().dictionary_encode()
             distinct = coded.dictionary.cast(pa.binary()).to_pylist()
@@ -206,8 +335,9 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame) -> Model | None:
     chosen = [known.where(F.col("toxic") == kind).orderBy(*order).limit(most) for kind, most in ((0, ORDINARY_TEXTS), (1, TOXIC_TEXTS))]
     # At most ORDINARY_TEXTS + TOXIC_TEXTS ids, so that no text has to move to meet them.
     learnt = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    sample = learnt.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy(*order, "toxic").toArrow()
-    return fit(sample["text"].to_pylist(), [t == 1 for t in sample["toxic"].to_pylist()])
+    learnt = learnt.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id", "toxic")
+    sample = learnt.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    return fit_texts(sample.select(F.xxhash64("doc_id").alias("place"), "toxic", "text"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
