@@ -323,6 +323,7 @@ def similar_sets(docs: DataFrame, summaries: DataFrame, words: int, percent: int
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / TASK_NGRAMS).alias("parts"))
     members = stored(members.join(sizes, "component"), "members")
     tasks = int((members.agg(F.sum("n")).first()[0] or 0) // TASK_NGRAMS) + 1
+    tasks = max(tasks, docs.sparkSession.sparkContext.defaultParallelism)
     hashed = docs.select(F.col("id").alias("doc"), "text", F.xxhash64("text").alias("hash"))
     hashed = possible_matches(hashed, members).withColumnRenamed("hash", "doc_hash")
     texts = members.join(hashed, F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("doc_hash")))

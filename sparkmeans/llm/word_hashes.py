@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -58,7 +58,7 @@ def _hash_block(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndar
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text where its words begin (and, last, their number).
 
-    Null texts have no words. Work goes on in blocks of about 2 MB, cut between texts or, in a
+    Null texts have no words. Work goes on in blocks of about 0.5 MB, cut between texts or, in a
     longer text, at white space.
     """
     column = texts.cast(pa.large_string()).fill_null("")
