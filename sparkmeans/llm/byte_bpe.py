@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
-from sparkmeans.llm.batches import by_size
+from sparkmeans.llm.batches import by_size, released, releasing
 from sparkmeans.sources.tables import read_table
 
 #: Bytes of text in a block, and about how many words are answered at once.
@@ -93,11 +93,9 @@ def _blocks(words: DataFrame) -> DataFrame:
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(by_size(batches, 2, BLOCK_BYTES)):
             yield pa.RecordBatch.from_pydict({"block": [(part << 32) + number], "data": [packed(batch)]})
-            # Python workers outlive their tasks; what they no longer need goes back to the executor.
-            pa.default_memory_pool().release_unused()
 
     parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return words.mapInArrow(pack, "block long, data binary").repartition(parts, "block")
+    return words.mapInArrow(releasing(pack), "block long, data binary").repartition(parts, "block")
 
 
 def _unpack(data: pa.Scalar) -> pa.RecordBatch:
@@ -140,8 +138,8 @@ def _word_table(blocks: DataFrame) -> DataFrame:
                 columns = [pa.StringArray.from_buffers(len(place), *buffers), pa.repeat(block, len(place)), pa.array(place)]
                 yield pa.RecordBatch.from_arrays(columns, ["word", "block", "place"])
 
-    dealt = blocks.mapInArrow(deal, "part int, block long, places binary, lengths binary, words binary")
-    return dealt.repartitionById(parts, F.col("part")).mapInArrow(spell, "word string, block long, place int").sortWithinPartitions("word")
+    dealt = blocks.mapInArrow(releasing(deal), "part int, block long, places binary, lengths binary, words binary")
+    return dealt.repartitionById(parts, F.col("part")).mapInArrow(releasing(spell), "word string, block long, place int").sortWithinPartitions("word")
 
 
 def _encode_words(table: DataFrame, tokenizer: str) -> DataFrame:
@@ -185,7 +183,7 @@ def _encode_words(table: DataFrame, tokenizer: str) -> DataFrame:
         if held:
             yield answers(*map(np.concatenate, list(zip(*held))[:2]), pa.concat_arrays([h[2] for h in held]))
 
-    return table.mapInArrow(encode, "asking long, places binary, counts binary, tokens binary")
+    return table.mapInArrow(releasing(encode), "asking long, places binary, counts binary, tokens binary")
 
 
 def _place(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -225,7 +223,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "d
     answers = _encode_words(_word_table(blocks), tokenizer)
     placed = blocks.groupBy("block").cogroup(answers.groupBy("asking"))
     schema = StructType([source.schema["id"], StructField("tokens", ArrayType(IntegerType()))])
-    return placed.applyInArrow(_place, schema).withColumnRenamed("id", doc_id)
+    return placed.applyInArrow(lambda block, answers: released(_place, block, answers), schema).withColumnRenamed("id", doc_id)
 
 
 def vocabulary_bytes(tokenizer: str) -> list[bytes]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmeans.llm.batches import by_size
+from sparkmeans.llm.batches import by_size, releasing
 from sparkmeans.llm.word_hashes import mix, sequence_hashes, word_hashes
 from sparkmeans.sources.tables import read_table
 
@@ -177,7 +177,7 @@ def _search(docs: DataFrame, items: pa.Table, share: float) -> DataFrame:
                 columns += [pa.array(c[best].astype(np.int64)) for c in (item, first, edits)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "item_id", "first_word", "edits"])
 
-    return docs.mapInArrow(search, "id long, item_id long, first_word long, edits long")
+    return docs.mapInArrow(releasing(search), "id long, item_id long, first_word long, edits long")
 
 
 def benchmark_passages(

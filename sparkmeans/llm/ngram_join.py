@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmeans.llm.batches import by_size
+from sparkmeans.llm.batches import by_size, released, releasing
 from sparkmeans.llm.components import connected_components
 from sparkmeans.llm.storage import stored
 from sparkmeans.llm.word_hashes import mix, shingle_sets
@@ -49,12 +49,12 @@ SLOTS = 1 << 22
 SLOT_SHIFT = np.uint64(42)
 #: Bits of the filter by which texts are found that may be candidates, kept in whole numbers of 64 bits.
 FILTER_BITS = 1 << 25
-#: About how many n-grams the sets have that are compared at once.
-TASK_NGRAMS = 3_000_000
+#: About how many n-grams the sets have that are compared at once, and above how many a group is compared in parts.
+TASK_NGRAMS, WHOLE_NGRAMS = 500_000, 3_000_000
 #: Largest number of sets with the same key that are told apart by their sketches; more are all compared exactly.
 SKETCHED = 1000
 #: About how many n-grams the sets have whose sketches are compared at once (an eighth as many bytes).
-TASK_BITS = 100_000_000
+TASK_BITS = 25_000_000
 
 
 def most_different(a: int, b: int, percent: int) -> int:
@@ -193,7 +193,7 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays(columns, names)
 
     hashed = docs.select("id", "text", F.xxhash64("text").alias("hash"))
-    return hashed.mapInArrow(read, "id long, n long, set long, slot long, hash long, sketch binary")
+    return hashed.mapInArrow(releasing(read), "id long, n long, set long, slot long, hash long, sketch binary")
 
 
 def _costs(summaries: DataFrame) -> np.ndarray:
@@ -221,7 +221,7 @@ def _keys(docs: DataFrame, words: int, percent: int, costs: np.ndarray) -> DataF
                 columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "set"])
 
-    return docs.mapInArrow(look_up, "key long, set long")
+    return docs.mapInArrow(releasing(look_up), "key long, set long")
 
 
 def _candidates(keys: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
@@ -246,7 +246,7 @@ def _candidates(keys: DataFrame, summaries: DataFrame, percent: int) -> DataFram
         ids, joined = rows["set"].to_numpy(), labels != np.arange(len(rows))
         return pd.DataFrame({"a": ids[labels[joined]], "b": ids[joined]}).drop_duplicates()
 
-    near = members.groupBy("task").applyInPandas(compare, "a long, b long")
+    near = members.groupBy("task").applyInPandas(lambda rows: released(compare, rows), "a long, b long")
     return near.union(groups.where("least is not null").select("least", F.col("sets")[0]))
 
 
@@ -296,7 +296,7 @@ def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
         return pd.DataFrame({"a": ids[joined], "b": ids[labels[joined]]})
 
     members = members.select("task", "component", "set", "text", "asks")
-    return members.groupBy("task").applyInPandas(compare, "a long, b long")
+    return members.groupBy("task").applyInPandas(lambda rows: released(compare, rows), "a long, b long")
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -320,7 +320,7 @@ def similar_sets(docs: DataFrame, summaries: DataFrame, words: int, percent: int
     one = F.min(F.struct("id", "hash")).alias("one")
     chosen = summaries.where("set is not null").groupBy("set").agg(one, F.first("n").alias("n")).select("set", "n", "one.*")
     members = groups.withColumnRenamed("id", "set").join(chosen, "set")
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / TASK_NGRAMS).alias("parts"))
+    sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / WHOLE_NGRAMS).alias("parts"))
     members = stored(members.join(sizes, "component"), "members")
     tasks = int((members.agg(F.sum("n")).first()[0] or 0) // TASK_NGRAMS) + 1
     tasks = max(tasks, docs.sparkSession.sparkContext.defaultParallelism)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sparkmeans.llm.batches import by_size
+from sparkmeans.llm.batches import by_size, releasing
 from sparkmeans.llm.storage import stored
 from sparkmeans.sources.tables import read_table
 
@@ -40,6 +40,8 @@ LEAD = b"the quick brown fox jumps over the lazy dog 0123456789"
 #: Successive windows of a word: at most 64 bytes each, cut between characters where there are any.
 WINDOW = re.compile(rb"(?s:.{1,64}(?![\x80-\xBF])|.{1,64})")
 CELLS = 10 * 256
+#: Different words that are compressed at once when texts are scored.
+WORDS = 20_000
 #: A whole text's share of words; so many texts' shares can be added up as 64-bit numbers.
 SHARE = 1 << 48
 
@@ -129,7 +131,7 @@ def _part_counts(texts: DataFrame) -> DataFrame:
                 kind = [pa.array(np.full(len(part), value, np.int32)) for value in (toxic, fold)]
                 yield pa.RecordBatch.from_arrays([pa.array(part), *kind, pa.array(n)], ["part", "toxic", "fold", "n"])
 
-    return texts.select("words", "toxic", "fold").mapInArrow(count, "part long, toxic int, fold int, n long")
+    return texts.select("words", "toxic", "fold").mapInArrow(releasing(count), "part long, toxic int, fold int, n long")
 
 
 def _typical_parts(texts: DataFrame, sizes: dict[tuple[int, int], int]) -> list[np.ndarray]:
@@ -174,7 +176,7 @@ def _typical_texts(texts: DataFrame, sizes: dict[tuple[int, int], int]) -> list[
             columns = [pa.array([w for w, _ in pieces], pa.int32()), pa.array([p for _, p in pieces], pa.binary())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(pieces.values(), pa.int64())], ["which", "piece", "n"])
 
-    cuts = texts.where("toxic = 1").select("words", "fold").mapInArrow(cut, "which int, piece binary, n long")
+    cuts = texts.where("toxic = 1").select("words", "fold").mapInArrow(releasing(cut), "which int, piece binary, n long")
     cuts = stored(cuts.groupBy("which", "piece").agg(F.sum("n").alias("n")), "pieces")
     best = [cuts.where(F.col("which") == i).orderBy(F.desc("n"), "piece").limit(1500).collect() for i in range(len(typical))]
     return [b"".join(bytes(row["piece"]) for row in reversed(rows)) for rows in best]
@@ -185,14 +187,14 @@ def _cells(texts: DataFrame, ordinary: bytes, typical: list[bytes]) -> DataFrame
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = [Windows(ordinary, typical[1]), Windows(ordinary, typical[0])]
-        for batch in by_size(batches, 0):
+        for batch in by_size(batches, 0, 1 << 20):
             for fold in (0, 1):
                 rows = batch.filter(pc.equal(batch.column(2), fold))
                 split = [words.split(b" ") for words in rows.column(0).to_pylist()]
                 cells = [found.astype(np.int16).tobytes() for found in _shares(windows[fold], split)]
                 yield pa.RecordBatch.from_arrays([rows.column(1), pa.array(cells, pa.binary())], ["toxic", "cells"])
 
-    return texts.select("words", "toxic", "fold").mapInArrow(measure, "toxic int, cells binary")
+    return texts.select("words", "toxic", "fold").mapInArrow(releasing(measure), "toxic int, cells binary")
 
 
 def _shares(windows: Windows, texts: list[list[bytes]]) -> list[np.ndarray]:
@@ -217,7 +219,7 @@ def _cell_counts(cells: DataFrame) -> np.ndarray:
         toxic, cell = np.nonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(toxic), pa.array(cell), pa.array(sums[toxic, cell])], ["toxic", "cell", "n"])
 
-    found = cells.mapInArrow(add, "toxic long, cell long, n long").groupBy("toxic", "cell").agg(F.sum("n").alias("n")).toArrow()
+    found = cells.mapInArrow(releasing(add), "toxic long, cell long, n long").groupBy("toxic", "cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((2, CELLS))
     counts[found["toxic"].to_numpy(), found["cell"].to_numpy()] = found["n"].to_numpy() / SHARE
     return counts
@@ -231,7 +233,7 @@ def _sums(cells: DataFrame, evidence: np.ndarray) -> list[np.ndarray]:
             sums = [evidence[np.frombuffer(found, np.int16)].sum() for found in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.float64())], ["toxic", "total"])
 
-    found = cells.mapInArrow(add, "toxic int, total double").toArrow()
+    found = cells.mapInArrow(releasing(add), "toxic int, total double").toArrow()
     return [found["total"].to_numpy()[found["toxic"].to_numpy() == kind] for kind in (0, 1)]
 
 
@@ -249,7 +251,7 @@ def fit_texts(labelled: DataFrame) -> Model | None:
 
     lowered = F.lower(F.coalesce("text", F.lit(""))).cast("binary")
     texts = labelled.select("place", F.col("toxic").cast("int").alias("toxic"), lowered.alias("text"))
-    texts = stored(texts.mapInArrow(split, "place long, toxic int, words binary"), "labelled").where("length(words) > 0")
+    texts = stored(texts.mapInArrow(releasing(split), "place long, toxic int, words binary"), "labelled").where("length(words) > 0")
     line = Window.partitionBy("toxic").orderBy("place")
     before = F.coalesce(F.sum(F.length("words") + 1).over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     folds = texts.select("toxic", "place", ((F.row_number().over(line) - 1) % 2).alias("fold"), before.alias("before"))
@@ -283,6 +285,14 @@ def fit(texts: list[str], toxic: list[bool]) -> Model | None:
     return fit_texts(SparkSession.active().createDataFrame(rows, "place long, toxic int, text string"))
 
 
+def _evidence(model: Model, windows: Windows, words: list[bytes]) -> np.ndarray:
+    """Each word's evidence, summed over its windows."""
+    pieces = [WINDOW.findall(w) for w in words]
+    of_word = np.repeat(np.arange(len(words)), np.fromiter(map(len, pieces), np.int64, len(pieces)))
+    of_piece = model.evidence[windows.cells([p for found in pieces for p in found])]
+    return np.bincount(of_word, of_piece, minlength=len(words))
+
+
 def score_toxicity(docs: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
     """``docs`` with ``toxicity``, from 0 to 1; from 0.5 on a text is more likely toxic.
 
@@ -297,14 +307,12 @@ def score_toxicity(docs: DataFrame, model: Model | None, text: str = "text") ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(model.ordinary, model.toxic)
-        for batch in by_size(batches, at, 8 << 20):
+        for batch in by_size(batches, at):
             words = pc.ascii_split_whitespace(batch.column(at).cast(pa.binary()).cast(pa.string()))
             coded = words.flatten().dictionary_encode()
-            distinct = coded.dictionary.cast(pa.binary()).to_pylist()
-            pieces = [WINDOW.findall(w) for w in distinct]
-            of_word = np.repeat(np.arange(len(distinct)), np.fromiter(map(len, pieces), np.int64, len(pieces)))
-            of_piece = model.evidence[windows.cells([p for found in pieces for p in found])]
-            evidence = np.bincount(of_word, of_piece, minlength=len(distinct))
+            distinct = coded.dictionary.cast(pa.binary())
+            parts = (distinct.slice(i, WORDS).to_pylist() for i in range(0, len(distinct), WORDS))
+            evidence = np.concatenate([np.zeros(0), *(_evidence(model, windows, part) for part in parts)])
             sums = np.concatenate([[0.0], np.cumsum(evidence[coded.indices.to_numpy()])])
             counts = pc.list_value_length(words).to_numpy()
             ends = np.concatenate([[0], np.cumsum(counts)])
@@ -315,7 +323,7 @@ def score_toxicity(docs: DataFrame, model: Model | None, text: str = "text") ->
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(scores)], [*names, "toxicity"])
 
     lowered = kept.select("*", F.lower(F.coalesce(F.col(text), F.lit(""))).alias("_lowered"))
-    return lowered.mapInArrow(score, StructType([*kept.schema.fields, StructField("toxicity", DoubleType())]))
+    return lowered.mapInArrow(releasing(score), StructType([*kept.schema.fields, StructField("toxicity", DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

@@ -7,10 +7,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from sparkmeans.llm import byte_bpe, surrogates, toxicity
+from sparkmeans.llm.batches import by_size, release_memory, released, releasing
 from sparkmeans.llm.chat_format import rotate_perspectives
 from sparkmeans.llm.decontaminate import benchmark_passages
 from sparkmeans.llm.exact_dedup import exact_duplicates
@@ -341,3 +343,31 @@ def test_empty_tables_give_empty_results(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     for found in (exact_duplicates(docs), ngram_components(docs), benchmark_passages(docs, items), replace_personal_data(docs, "k")):
         assert found.count() == 0
+
+
+def resident_mb() -> float:
+    with open("/proc/self/statm") as file:
+        return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+
+def test_tasks_give_their_memory_back():
+    kept = []
+
+    def use(_=None) -> float:
+        """Takes 200 MB and, above them, a little that stays, so that the allocator can't shrink by itself."""
+        taken = [b"x" * n for n in range(48_000, 52_000)]
+        kept.append(b"x" * len(taken) * 10)
+        return resident_mb()
+
+    def task(batches):
+        for batch in by_size(batches, 0):
+            most.append(use())
+            yield batch
+
+    # What earlier tests have freed would otherwise be taken first.
+    release_memory()
+    most, before = [], resident_mb()
+    batch = pa.RecordBatch.from_pydict({"text": ["a", None]})
+    assert list(releasing(task)(iter([batch]))) == [batch]
+    assert most[0] > before + 150 and resident_mb() < before + 50
+    assert released(use, None) > before + 150 and resident_mb() < before + 50
